@@ -19,6 +19,7 @@ from stratiform.functions.json_fields import (
     age_from_text,
     compose_text,
     flat_profile_columns,
+    is_json_document,
     is_json_object,
     json_struct,
     profile_json,
@@ -30,6 +31,7 @@ __all__ = [
     "cast_coordinate",
     "compose_text",
     "flat_profile_columns",
+    "is_json_document",
     "is_json_object",
     "json_struct",
     "normalize_phone",

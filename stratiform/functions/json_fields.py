@@ -16,14 +16,27 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Strict JSON: Spark's reader would otherwise accept single-quoted names and values.
+STRICT_JSON = {"allowSingleQuotes": "false"}
+
+
 def json_struct(text, schema=schemas.FLAT_TEXT) -> Column:
     """Parse JSON text into ``schema``; invalid JSON gives NULL fields."""
-    return F.from_json(_col(text), schema)
+    return F.from_json(_col(text), schema, STRICT_JSON)
+
+
+def is_json_document(text) -> Column:
+    """True when the text is one well-formed JSON document (strict syntax), else false.
+
+    Documents that repeat a key are rejected too.
+    """
+    return F.coalesce(F.try_parse_json(_col(text)).isNotNull(), F.lit(False))
 
 
 def is_json_object(text) -> Column:
     """True when the text is one well-formed JSON object, else false (never NULL)."""
-    return F.coalesce(F.json_object_keys(_col(text)).isNotNull(), F.lit(False))
+    t = _col(text)
+    return is_json_document(t) & F.coalesce(F.startswith(F.ltrim(t), F.lit("{")), F.lit(False))
 
 
 def age_from_text(c, strict: bool = True) -> Column:
