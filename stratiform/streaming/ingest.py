@@ -22,6 +22,7 @@ def landing_stream(spark: SparkSession, root: str, files_per_trigger: int = 1000
     """New files under ``root`` as landed-object rows (path, modification_time, content)."""
     files = (
         spark.readStream.format("binaryFile")
+        .schema("path string, modificationTime timestamp, length bigint, content binary")
         .option("maxFilesPerTrigger", files_per_trigger)
         .load(root)
     )
