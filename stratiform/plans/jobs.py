@@ -26,7 +26,7 @@ from stratiform.functions import (
     timestamp_to_minute,
 )
 from stratiform.operators import high_water_mark as _high_water_mark
-from stratiform.plans import audit, loads, transforms
+from stratiform.plans import audit, loads, replay, transforms
 from stratiform.plans.layers import LayerStore
 from stratiform.session import new_work_folder
 from stratiform.sources import api, export, landing, staging, topic
@@ -273,10 +273,13 @@ def medallion_run(spark, folder):
 
 
 def daily_incremental_runs(spark, folder):
-    """Replay staging one UTC day at a time with a gated run after each day."""
+    """Replay staging one UTC day at a time with a gated run after each day.
+
+    Computed set-based for all days at once (see ``plans.replay``); the
+    day-by-day loop ``loads.daily_runs`` gives the same tables and counts.
+    """
     store = _store(spark, folder, "daily", restore=("bronze", "silver", "gold"))
-    rows = loads.daily_runs(store, _t(spark, folder, "staged_docs"), export_path=f"{store.root}/export")
-    return spark.createDataFrame(rows, "day date, layer string, rows_added bigint")
+    return replay.replay_days(store, _t(spark, folder, "staged_docs"), export_path=f"{store.root}/export")
 
 
 # --- export --------------------------------------------------------------------

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stratiform import schemas
 
@@ -71,29 +72,42 @@ class LayerStore:
             .parquet(self.path(table))
         )
 
-    def read_load(self, table: str, path: str) -> DataFrame:
-        return self.spark.read.schema(self.schema(table)).parquet(path)
+    def read_load(self, table: str, path: str, partition: T.StructField | None = None) -> DataFrame:
+        """The rows of one load; with ``partition``, also its partition column."""
+        schema = self.schema(table)
+        if partition is not None:
+            schema = T.StructType([*schema.fields, partition])
+        return self.spark.read.schema(schema).option("basePath", path).parquet(path)
 
-    def append(self, table: str, rows: DataFrame) -> Appended:
+    def append(self, table: str, rows: DataFrame, partition: str | None = None) -> Appended:
         """Append ``rows`` by column position, whatever their names, as one load.
 
         Values are cast to the table's types. The row count is observed while
-        writing, so the rows are computed once.
+        writing, so the rows are computed once. With ``partition``, the rows
+        carry that extra last column and the load is split into one folder per
+        value; readers of the table ignore the column.
         """
         target = self.schema(table)
-        if len(rows.columns) != len(target.fields):
+        data_columns = rows.columns[:-1] if partition else rows.columns
+        if len(data_columns) != len(target.fields):
             raise ValueError(
-                f"{table} has {len(target.fields)} columns, the rows have {len(rows.columns)}"
+                f"{table} has {len(target.fields)} columns, the rows have {len(data_columns)}"
             )
-        aligned = rows.toDF(*target.names).select(
-            *[F.col(f.name).cast(f.dataType).alias(f.name) for f in target.fields]
+        names = [*target.names, partition] if partition else target.names
+        aligned = rows.toDF(*names).select(
+            *[F.col(f.name).cast(f.dataType).alias(f.name) for f in target.fields],
+            *([F.col(partition)] if partition else []),
         )
-        observation = Observation(f"append_{table}")
+        observation = Observation(f"append_{table}_{uuid.uuid4().hex[:6]}")
         observed = aligned.observe(observation, F.count(F.lit(1)).alias("rows"))
         load = f"{self.path(table)}/load-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-        observed.write.mode("errorifexists").parquet(load)
+        writer = observed.write.mode("errorifexists")
+        if partition:
+            writer = writer.partitionBy(partition)
+        writer.parquet(load)
         added = int(observation.get.get("rows", 0) or 0)
-        return Appended(table, load, added, self.read_load(table, load))
+        field = aligned.schema[partition] if partition else None
+        return Appended(table, load, added, self.read_load(table, load, field))
 
     def truncate(self, table: str) -> None:
         """Empty ``table`` and keep its schema."""

@@ -28,23 +28,26 @@ def staged_key(raw="raw"):
     return json_struct(raw).getField("id")
 
 
-def type_staged(staged: DataFrame, raw: str = "raw", first_name: str = "id") -> DataFrame:
+def type_staged(staged: DataFrame, raw: str = "raw", first_name: str = "id", keep=()) -> DataFrame:
     """Type staged JSON documents into the 20 bronze columns, one row per document.
 
     Each column reads the top-level key of its name; JSON numbers for text
     columns keep their text; ``age`` is an integer (a fraction is truncated,
     other text fails the job). The first column can be named ``key_id`` as in
-    the preview form.
+    the preview form. Columns named in ``keep`` follow unchanged.
     """
     parsed = json_struct(raw)
-    return staged.select(*flat_profile_columns(parsed, first_name=first_name))
+    return staged.select(*flat_profile_columns(parsed, first_name=first_name), *keep)
 
 
-def cleanse(bronze: DataFrame, id_name_sentinel: str | None = "NULL", phone_name: str = "phone") -> DataFrame:
+def cleanse(
+    bronze: DataFrame, id_name_sentinel: str | None = "NULL", phone_name: str = "phone", keep=()
+) -> DataFrame:
     """Apply the silver rules to every bronze row, keeping row count and order of columns.
 
     ``id_name_sentinel=None`` gives the preview's real NULL for an empty
     ``id_name``; ``phone_name='phone_number'`` names the phone as the preview does.
+    Columns named in ``keep`` follow unchanged.
     """
     c = F.col
     cols = {
@@ -70,7 +73,7 @@ def cleanse(bronze: DataFrame, id_name_sentinel: str | None = "NULL", phone_name
         "nationality": c("nationality"),
     }
     return bronze.select(
-        *[cols[n].alias(phone_name if n == "phone" else n) for n in schemas.PROFILE_COLUMNS]
+        *[cols[n].alias(phone_name if n == "phone" else n) for n in schemas.PROFILE_COLUMNS], *keep
     )
 
 
