@@ -48,13 +48,14 @@ def with_username(messages: DataFrame) -> DataFrame:
     non-null top-level username.
     """
     text = value_text()
-    ok = text.isNotNull() & is_json_object(text)
-    parsed = json_struct(F.when(ok, text))
-    username = parsed.getField("username")
+    # One strict parse per message serves both the validity test and the two fields.
+    document = F.try_parse_json(text)
+    ok = document.isNotNull() & F.coalesce(F.startswith(F.ltrim(text), F.lit("{")), F.lit(False))
+    username = F.when(ok, F.try_variant_get(document, "$.username", "string"))
     return messages.select(
         "*",
         text.alias("text"),
-        parsed.getField("id").alias("profile_id"),
+        F.when(ok, F.try_variant_get(document, "$.id", "string")).alias("profile_id"),
         username.alias("username"),
         (ok & username.isNotNull()).alias("usable"),
     )
