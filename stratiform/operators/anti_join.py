@@ -40,17 +40,18 @@ def not_in(
     Every source row is kept or dropped on its own: repeated rows and repeated
     keys all survive. With ``null_aware=False`` this is a plain anti join.
     """
-    keys = _target_keys(target, target_key)
-    # Distinct keys shrink the build side; the aggregate's hash partitioning
-    # on the key is reused by the join, so it adds no shuffle of its own.
-    distinct_keys = keys.where(F.col(_TARGET_KEY).isNotNull()).distinct()
+    # Distinct target keys (NULL forms its own group) feed both the join and
+    # the NULL rules. The join side is deduplicated map-side first, and its
+    # hash partitioning on the key serves the join without another shuffle.
+    distinct_keys = _target_keys(target, target_key).distinct()
     tagged = source.withColumn(_KEY, source_key)
-    kept = tagged.join(
-        distinct_keys, tagged[_KEY] == distinct_keys[_TARGET_KEY], "left_anti"
-    )
+    non_null = distinct_keys.where(F.col(_TARGET_KEY).isNotNull())
+    kept = tagged.join(non_null, tagged[_KEY] == non_null[_TARGET_KEY], "left_anti")
     if null_aware:
-        # One row whatever the target size, so the broadcast is bounded.
-        stats = keys.agg(
+        # One row whatever the target size, so the broadcast is bounded:
+        # no groups means an empty target; a group more than non-null keys
+        # means the target holds a NULL key.
+        stats = distinct_keys.agg(
             F.count(F.lit(1)).alias(_ROWS), F.count(F.col(_TARGET_KEY)).alias(_KEYS)
         )
         kept = kept.crossJoin(F.broadcast(stats)).where(

@@ -6,6 +6,7 @@ micro-batches all share these definitions.
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stratiform import schemas
 from stratiform.functions import (
@@ -23,9 +24,15 @@ from stratiform.functions import (
 from stratiform.operators import not_in, number_rows, present_in, total_order
 
 
+_ID_ONLY = T.StructType([T.StructField("id", T.StringType())])
+
+
 def staged_key(raw="raw"):
-    """The top-level JSON ``id`` of a staged document as text (case-sensitive)."""
-    return json_struct(raw).getField("id")
+    """The top-level JSON ``id`` of a staged document as text (case-sensitive).
+
+    Only the ``id`` field is materialized; the rest of the document is skipped.
+    """
+    return json_struct(raw, _ID_ONLY).getField("id")
 
 
 def type_staged(staged: DataFrame, raw: str = "raw", first_name: str = "id", keep=()) -> DataFrame:
