@@ -4,9 +4,10 @@
 after them: ``api_responses``, ``profile_messages``, ``landed_objects``,
 ``staged_docs``, ``bronze_details``, ``silver_details``, ``gold_details`` and
 ``load_log``. Read-only jobs return a DataFrame over those tables. Jobs that
-write (loads, ingests, exports, drains) first restore the tables they change
-into a new working folder under the session's shared checkpoint folder, so
-the given tables are never modified, then run and return what they wrote.
+write (loads, ingests, exports, drains) open a layer store in a new working
+folder under the session's shared checkpoint folder whose tables start from
+the given tables as read-only snapshots, so nothing is copied and the given
+tables are never modified; they then run and return what they wrote.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from stratiform.functions import (
     timestamp_to_minute,
 )
 from stratiform.operators import high_water_mark as _high_water_mark
-from stratiform.plans import audit, loads, replay, transforms
+from stratiform.plans import audit, loads, quality, replay, transforms
 from stratiform.plans.layers import LayerStore
 from stratiform.session import new_work_folder
 from stratiform.sources import api, export, landing, staging, topic
@@ -49,15 +50,10 @@ def _t(spark, folder, name):
     return read_table(spark, folder, name)
 
 
-def _store(spark: SparkSession, folder: str, purpose: str, restore=(), empty=()) -> LayerStore:
-    """A working store with ``restore`` tables copied from ``folder`` and the rest empty."""
-    store = LayerStore(spark, new_work_folder(spark, purpose))
-    for table in store.tables:
-        if table in restore:
-            store.restore(table, _t(spark, folder, _LAYER_SOURCES[table]))
-        else:
-            store.truncate(table)
-    return store
+def _store(spark: SparkSession, folder: str, purpose: str, restore=()) -> LayerStore:
+    """A working store whose ``restore`` tables start from ``folder``'s tables; the rest are empty."""
+    base = {table: f"{folder.rstrip('/')}/{_LAYER_SOURCES[table]}.parquet" for table in restore}
+    return LayerStore(spark, new_work_folder(spark, purpose), base=base).create(new_root=True)
 
 
 # --- previews and cleansing rules (read only) --------------------------------
@@ -253,7 +249,7 @@ def load_gold(spark, folder):
 def truncate_gold_and_reload(spark, folder):
     """Empty gold, keeping its schema, reload it from silver, and return gold."""
     store = _store(spark, folder, "reload-gold", restore=("silver", "gold"))
-    store.truncate("gold")
+    store.truncate("gold")  # keeps the schema; the given gold stays untouched
     loads.load_gold(store)
     return store.scan("gold")
 
@@ -419,3 +415,16 @@ def api_to_gold(spark, folder):
     )
     runner = _run_drain(spark, published.stream(), f"{store.root}/drain")
     return _through_layers(spark, store, landing.read_objects(spark, runner.landing_root))
+
+
+# --- data-quality reports --------------------------------------------------------
+
+
+def short_id_collisions(spark, folder):
+    """Short ids shared by several full ids in bronze (people a later silver load would skip)."""
+    return quality.short_id_collisions(_t(spark, folder, "bronze_details"))
+
+
+def load_outcomes_by_day(spark, folder):
+    """Files, rows loaded and rejected, and failed files per UTC day and table."""
+    return quality.load_outcomes_by_day(_t(spark, folder, "load_log"))

@@ -4,6 +4,11 @@ Each table is a folder under one root. Every append is written by one Spark
 job into a new sub-folder named after the load, and appears when the job
 commits, so a failed load leaves nothing behind and the rows of one load can
 be read back exactly. Reading a table reads all of its loads.
+
+A table can also start from a read-only base snapshot elsewhere (for example
+the current tables of another deployment): it then reads as the snapshot plus
+its own loads, so loads can run against existing data without copying it.
+Truncating or restoring a table detaches its base.
 """
 
 from __future__ import annotations
@@ -32,10 +37,17 @@ class Appended:
 class LayerStore:
     """Typed Parquet tables under ``root``, appended to by whole loads."""
 
-    def __init__(self, spark: SparkSession, root: str, tables: dict | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        tables: dict | None = None,
+        base: dict[str, str] | None = None,
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.tables = dict(tables or schemas.LAYER_TABLES)
+        self.base = dict(base or {})
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
@@ -46,12 +58,16 @@ class LayerStore:
     def _empty(self, table: str) -> DataFrame:
         return self.spark.createDataFrame([], self.schema(table))
 
-    def create(self, replace: bool = False) -> "LayerStore":
-        """Create every table that does not exist yet, or all of them empty with ``replace``."""
+    def create(self, replace: bool = False, new_root: bool = False) -> "LayerStore":
+        """Create every table that does not exist yet, or all of them empty with ``replace``.
+
+        ``new_root`` skips the existence checks for a root known to be new.
+        Tables with a base snapshot keep it.
+        """
         for table in self.tables:
             if replace:
                 self.truncate(table)
-            elif not self.exists(table):
+            elif new_root or not self.exists(table):
                 self._empty(table).write.mode("errorifexists").parquet(self.path(table))
         return self
 
@@ -65,12 +81,15 @@ class LayerStore:
             raise
 
     def scan(self, table: str) -> DataFrame:
-        """Every row of every load of ``table``."""
-        return (
-            self.spark.read.schema(self.schema(table))
-            .option("recursiveFileLookup", "true")
-            .parquet(self.path(table))
+        """Every row of ``table``: its base snapshot, if any, and every load."""
+        schema = self.schema(table)
+        own = self.spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(self.path(table))
+        if table not in self.base:
+            return own
+        snapshot = self.spark.read.parquet(self.base[table]).select(
+            *[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]
         )
+        return snapshot.unionByName(own)
 
     def read_load(self, table: str, path: str, partition: T.StructField | None = None) -> DataFrame:
         """The rows of one load; with ``partition``, also its partition column."""
@@ -111,10 +130,12 @@ class LayerStore:
 
     def truncate(self, table: str) -> None:
         """Empty ``table`` and keep its schema."""
+        self.base.pop(table, None)
         self._empty(table).write.mode("overwrite").parquet(self.path(table))
 
     def restore(self, table: str, rows: DataFrame) -> None:
         """Replace the contents of ``table`` with ``rows`` (for example a snapshot)."""
+        self.base.pop(table, None)
         target = self.schema(table)
         rows.select(*[F.col(f.name).cast(f.dataType) for f in target.fields]).write.mode(
             "overwrite"

@@ -19,9 +19,9 @@ whole and writes the same objects again, so nothing is lost or repeated.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from stratiform.operators import latest_per_key
@@ -41,11 +41,18 @@ class DrainStopped(RuntimeError):
 
 @dataclass
 class Drain:
-    """Where a drain keeps its objects, manifest and checkpoint."""
+    """Where a drain keeps its objects, manifest and checkpoint.
+
+    ``handled`` accumulates the messages landed by this drain's batches
+    (overwritten ones included) and ``objects`` the objects each batch wrote.
+    """
 
     landing_root: str
     manifest_root: str
     checkpoint: str
+    handled: int = 0
+    objects: int = 0
+    batches: list = field(default_factory=list)
 
     def land_batch(self, batch: DataFrame, batch_id: int) -> None:
         marked = with_username(batch)
@@ -53,6 +60,8 @@ class Drain:
         counted = marked.where(F.col("usable"))
         if first_bad is not None:
             counted = counted.where(F.col("offset") < F.lit(first_bad))
+        observation = Observation(f"drain_batch_{batch_id}")
+        counted = counted.observe(observation, F.count(F.lit(1)).alias("handled"))
         latest = latest_per_key(counted.select("username", "offset", "text"), "username", "offset")
         # Both writes read the batch's latest messages; keep them for the batch
         # only (a lost block is recomputed from the batch's source offsets).
@@ -62,8 +71,13 @@ class Drain:
             latest.select("username", "offset", F.lit(batch_id).cast("long").alias("batch_id")).write.mode(
                 "overwrite"
             ).parquet(f"{self.manifest_root}/batch-{batch_id:012d}")
+            handled = int(observation.get.get("handled", 0) or 0)
+            written = latest.count()
         finally:
             latest.unpersist()
+        self.handled += handled
+        self.objects += written
+        self.batches.append((batch_id, handled, written))
         if first_bad is not None:
             raise DrainStopped(first_bad)
 
@@ -87,6 +101,13 @@ class Drain:
                 raise DrainStopped(offset) from None
             raise
 
+    def report(self, spark: SparkSession) -> DataFrame:
+        """One row for the run: messages handled, objects written, and whether it found nothing."""
+        return spark.createDataFrame(
+            [(self.handled, self.objects, self.handled == 0)],
+            "handled bigint, objects bigint, empty_run boolean",
+        )
+
     def manifest(self, spark: SparkSession) -> DataFrame:
         """``(username, offset)`` of the message each object holds now."""
         entries = spark.read.option("recursiveFileLookup", "true").schema(

@@ -6,6 +6,11 @@ from pyspark.sql import SparkSession
 
 from stratiform.session import RECOMMENDED_CONF
 
+# Python workers started by Spark (including those that plan Python data
+# sources) must import the package, as an installed package would be.
+_ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+os.environ["PYTHONPATH"] = os.pathsep.join(p for p in (_ROOT, os.environ.get("PYTHONPATH")) if p)
+
 TABLES = [
     "api_responses",
     "profile_messages",

@@ -133,3 +133,33 @@ def test_api_source_spreads_calls_over_partitions(spark):
     rows = df.collect()
     assert sorted(r["request_id"] for r in rows) == list(range(1, 11))
     assert {r["status"] for r in rows} == {200}
+
+
+def test_drain_reports_messages_handled(spark, scratch):
+    topic = os.path.join(scratch, "topic")
+    write_topic(spark, topic, [message(1, profile("a", 1)), message(2, profile("a", 2)), message(3, profile("b", 3))])
+    runner = drain.Drain(f"{scratch}/landing", f"{scratch}/manifest", f"{scratch}/checkpoint")
+    runner.run(topic_stream(spark, topic))
+    assert (runner.handled, runner.objects) == (3, 2)
+    runner.run(topic_stream(spark, topic))  # a second drain with nothing new
+    assert runner.report(spark).first()["handled"] == 3
+
+
+def test_api_stream_is_bounded_and_paced(spark, scratch):
+    body = json.dumps({"results": [{"login": {"uuid": "u", "username": "n"}}]})
+    source = with_transport(lambda url: (200, body))
+    spark.dataSource.register(source)
+    from stratiform.session import ship_package
+
+    ship_package(spark)
+    stream = (
+        spark.readStream.format("profile_api")
+        .option("requestsPerBatch", 2)
+        .option("maxRequests", 5)
+        .load()
+    )
+    topic = FileTopic(spark, f"{scratch}/topic").create()
+    query = produce.produce(stream, topic, f"{scratch}/cp", interval="1 second", budget_seconds=10)
+    assert not query.isActive
+    published = topic.read().collect()
+    assert len(published) == 5
