@@ -53,7 +53,7 @@ def _t(spark, folder, name):
 def _store(spark: SparkSession, folder: str, purpose: str, restore=()) -> LayerStore:
     """A working store whose ``restore`` tables start from ``folder``'s tables; the rest are empty."""
     base = {table: f"{folder.rstrip('/')}/{_LAYER_SOURCES[table]}.parquet" for table in restore}
-    return LayerStore(spark, new_work_folder(spark, purpose), base=base).create(new_root=True)
+    return LayerStore(spark, new_work_folder(spark, purpose), base=base, new_root=True)
 
 
 # --- previews and cleansing rules (read only) --------------------------------
@@ -376,7 +376,7 @@ def write_keyed_objects(spark, folder):
 def produce_profiles(spark, folder):
     """Publish every successful response's flat profile to a topic and read the topic back."""
     root = new_work_folder(spark, "produce")
-    published = topic.FileTopic(spark, f"{root}/topic").create()
+    published = topic.FileTopic(spark, f"{root}/topic", new=True)
     stream = _produce.recorded_responses_stream(spark, folder, "api_responses.parquet")
     _produce.produce(stream, published, f"{root}/checkpoint")
     messages = published.read()
@@ -407,7 +407,7 @@ def topic_to_gold(spark, folder):
 def api_to_gold(spark, folder):
     """Publish the recorded API responses, drain by username, stage and load into empty layers."""
     store = _store(spark, folder, "api-to-gold")
-    published = topic.FileTopic(spark, f"{store.root}/topic").create()
+    published = topic.FileTopic(spark, f"{store.root}/topic", new=True)
     _produce.produce(
         _produce.recorded_responses_stream(spark, folder, "api_responses.parquet"),
         published,

@@ -43,11 +43,15 @@ class LayerStore:
         root: str,
         tables: dict | None = None,
         base: dict[str, str] | None = None,
+        new_root: bool = False,
     ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.tables = dict(tables or schemas.LAYER_TABLES)
         self.base = dict(base or {})
+        # Under a root known to be new, tables not yet written are empty
+        # without having to write (or look for) anything.
+        self._unwritten = set(self.tables) if new_root else set()
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
@@ -67,6 +71,8 @@ class LayerStore:
         for table in self.tables:
             if replace:
                 self.truncate(table)
+            elif table in self._unwritten:
+                continue
             elif new_root or not self.exists(table):
                 self._empty(table).write.mode("errorifexists").parquet(self.path(table))
         return self
@@ -83,7 +89,10 @@ class LayerStore:
     def scan(self, table: str) -> DataFrame:
         """Every row of ``table``: its base snapshot, if any, and every load."""
         schema = self.schema(table)
-        own = self.spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(self.path(table))
+        if table in self._unwritten:
+            own = self._empty(table)
+        else:
+            own = self.spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(self.path(table))
         if table not in self.base:
             return own
         snapshot = self.spark.read.parquet(self.base[table]).select(
@@ -124,6 +133,7 @@ class LayerStore:
         if partition:
             writer = writer.partitionBy(partition)
         writer.parquet(load)
+        self._unwritten.discard(table)
         added = int(observation.get.get("rows", 0) or 0)
         field = aligned.schema[partition] if partition else None
         return Appended(table, load, added, self.read_load(table, load, field))
@@ -132,6 +142,7 @@ class LayerStore:
         """Empty ``table`` and keep its schema."""
         self.base.pop(table, None)
         self._empty(table).write.mode("overwrite").parquet(self.path(table))
+        self._unwritten.discard(table)
 
     def restore(self, table: str, rows: DataFrame) -> None:
         """Replace the contents of ``table`` with ``rows`` (for example a snapshot)."""
@@ -140,3 +151,4 @@ class LayerStore:
         rows.select(*[F.col(f.name).cast(f.dataType) for f in target.fields]).write.mode(
             "overwrite"
         ).parquet(self.path(table))
+        self._unwritten.discard(table)

@@ -131,17 +131,19 @@ def kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str = schem
 class FileTopic:
     """A single-partition topic kept as Parquet files of messages under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, topic: str = schemas.TOPIC_NAME):
+    def __init__(self, spark: SparkSession, root: str, topic: str = schemas.TOPIC_NAME, new: bool = False):
+        """``new=True`` declares a topic folder that does not exist yet (nothing published)."""
         self.spark = spark
         self.root = root.rstrip("/")
         self.topic = topic
+        self._unpublished = new
 
     def read(self) -> DataFrame:
         return self.spark.read.schema(schemas.PUBLISHED_MESSAGE).option(
             "recursiveFileLookup", "true"
         ).parquet(self.root)
 
-    def stream(self, files_per_trigger: int = 1) -> DataFrame:
+    def stream(self, files_per_trigger: int = 1000) -> DataFrame:
         return (
             self.spark.readStream.schema(schemas.PUBLISHED_MESSAGE)
             .option("maxFilesPerTrigger", files_per_trigger)
@@ -155,13 +157,15 @@ class FileTopic:
         )
         return self
 
-    def _next_offset(self) -> DataFrame:
+    def _next_offset(self) -> DataFrame | int:
+        if self._unpublished:
+            return -1
         return self.read().agg(F.coalesce(F.max("offset"), F.lit(-1)).alias("last"))
 
     def publish(self, values: DataFrame, order: list[str], headers: list[str] = ()) -> None:
         """Append ``values`` (a ``value`` text or binary column) in ``order``, unkeyed.
 
-        The topic must exist (see ``create``). Offsets continue after the
+        The topic must exist (see ``create``) or be declared new. Offsets continue after the
         topic's last one without gaps. Columns named
         in ``headers`` travel as message headers, as the Kafka sink allows.
         """
@@ -181,6 +185,7 @@ class FileTopic:
             ).alias("headers"),
         )
         message.write.mode("append").parquet(f"{self.root}/batch-{_stamp()}")
+        self._unpublished = False
 
     def copy_from(self, messages: DataFrame) -> None:
         """Write recorded messages (the Kafka source's columns) into this topic."""

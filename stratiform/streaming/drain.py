@@ -8,9 +8,12 @@ file-backed topic) with ``foreachBatch``. For each micro-batch it:
 2. keeps the usable messages below that offset and, per username, the one
    with the highest offset (a partial aggregate, so a hot username costs one
    row per task);
-3. writes one object per username from the executors, replacing older ones,
-   and records ``(username, offset)`` in a manifest for the batch;
-4. if an unusable message was found, ends the query with ``DrainStopped``.
+3. keeps only messages newer than the object already landed for that
+   username (the manifest records the offset each object holds), so a batch
+   that arrives out of offset order can never replace a newer object;
+4. writes one object per username from the executors, replacing older ones,
+   and records ``(username, offset)`` in the manifest for the batch;
+5. if an unusable message was found, ends the query with ``DrainStopped``.
 
 The checkpoint commits a batch only after its objects are written, so a
 restart resumes from the last committed offset. A failed batch is replayed
@@ -63,6 +66,11 @@ class Drain:
         observation = Observation(f"drain_batch_{batch_id}")
         counted = counted.observe(observation, F.count(F.lit(1)).alias("handled"))
         latest = latest_per_key(counted.select("username", "offset", "text"), "username", "offset")
+        landed = self._landed_offsets(batch.sparkSession)
+        if landed is not None:
+            latest = latest.join(landed, "username", "left").where(
+                F.col("__landed").isNull() | (F.col("offset") > F.col("__landed"))
+            ).drop("__landed")
         # Both writes read the batch's latest messages; keep them for the batch
         # only (a lost block is recomputed from the batch's source offsets).
         latest = latest.persist()
@@ -101,6 +109,18 @@ class Drain:
                 raise DrainStopped(offset) from None
             raise
 
+    def _landed_offsets(self, spark: SparkSession) -> DataFrame | None:
+        """``(username, __landed)`` offsets already landed, or None before the first batch."""
+        if not self.batches and not getattr(self, "_resumed", False):
+            try:
+                self.manifest(spark).limit(0).collect()
+                self._resumed = True
+            except Exception as error:
+                if "PATH_NOT_FOUND" in str(error) or "does not exist" in str(error):
+                    return None
+                raise
+        return self.manifest(spark).withColumnRenamed("offset", "__landed")
+
     def report(self, spark: SparkSession) -> DataFrame:
         """One row for the run: messages handled, objects written, and whether it found nothing."""
         return spark.createDataFrame(
@@ -113,7 +133,7 @@ class Drain:
         entries = spark.read.option("recursiveFileLookup", "true").schema(
             "username string, offset long, batch_id long"
         ).parquet(self.manifest_root)
-        return latest_per_key(entries, "username", "batch_id").select("username", "offset")
+        return entries.groupBy("username").agg(F.max("offset").alias("offset"))
 
     def landed(self, spark: SparkSession) -> DataFrame:
         """``path``, ``content`` and ``offset`` of every landed object."""

@@ -163,3 +163,13 @@ def test_api_stream_is_bounded_and_paced(spark, scratch):
     assert not query.isActive
     published = topic.read().collect()
     assert len(published) == 5
+
+
+def test_drain_never_replaces_a_newer_object_with_an_older_message(spark, scratch):
+    topic = os.path.join(scratch, "topic")
+    runner = drain.Drain(f"{scratch}/landing", f"{scratch}/manifest", f"{scratch}/checkpoint")
+    write_topic(spark, topic, [message(5, profile("a", 5))])
+    runner.run(topic_stream(spark, topic))
+    write_topic(spark, topic, [message(3, profile("a", 3)), message(4, profile("b", 4))])
+    runner.run(topic_stream(spark, topic))
+    assert landed(spark, runner.landing_root) == {"customer_details/a.json": 5, "customer_details/b.json": 4}
