@@ -22,6 +22,7 @@ whole and writes the same objects again, so nothing is lost or repeated.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -32,6 +33,7 @@ from stratiform.sources import landing
 from stratiform.sources.topic import with_username
 
 STOP_MARKER = "DRAIN_STOPPED_AT_OFFSET="
+_MANIFEST = "username string, offset long, batch_id long"
 
 
 class DrainStopped(RuntimeError):
@@ -67,10 +69,9 @@ class Drain:
         counted = counted.observe(observation, F.count(F.lit(1)).alias("handled"))
         latest = latest_per_key(counted.select("username", "offset", "text"), "username", "offset")
         landed = self._landed_offsets(batch.sparkSession)
-        if landed is not None:
-            latest = latest.join(landed, "username", "left").where(
-                F.col("__landed").isNull() | (F.col("offset") > F.col("__landed"))
-            ).drop("__landed")
+        latest = latest.join(landed, "username", "left").where(
+            F.col("__landed").isNull() | (F.col("offset") > F.col("__landed"))
+        ).drop("__landed")
         # Both writes read the batch's latest messages; keep them for the batch
         # only (a lost block is recomputed from the batch's source offsets).
         latest = latest.persist()
@@ -94,6 +95,7 @@ class Drain:
 
         Raises ``DrainStopped`` when an undecodable message ended the run.
         """
+        self._start_manifest(messages.sparkSession)
         writer = (
             messages.writeStream.foreachBatch(self.land_batch)
             .option("checkpointLocation", self.checkpoint)
@@ -109,18 +111,16 @@ class Drain:
                 raise DrainStopped(offset) from None
             raise
 
-    def _landed_offsets(self, spark: SparkSession) -> DataFrame | None:
-        """``(username, __landed)`` offsets already landed, or None before the first batch."""
-        if not self.batches and not getattr(self, "_resumed", False):
-            try:
-                self.manifest(spark).limit(0).collect()
-                self._resumed = True
-            except Exception as error:
-                if "PATH_NOT_FOUND" in str(error) or "does not exist" in str(error):
-                    return None
-                raise
+    def _landed_offsets(self, spark: SparkSession) -> DataFrame:
+        """``(username, __landed)``: the offset each landed object holds."""
         return self.manifest(spark).withColumnRenamed("offset", "__landed")
 
+    def _start_manifest(self, spark: SparkSession) -> None:
+        """Make sure the manifest can be read before the first batch (an empty part)."""
+        spark.createDataFrame([], _MANIFEST).write.mode("append").parquet(
+            f"{self.manifest_root}/start-{uuid.uuid4().hex[:12]}"
+        )
+
     def report(self, spark: SparkSession) -> DataFrame:
         """One row for the run: messages handled, objects written, and whether it found nothing."""
         return spark.createDataFrame(
@@ -130,9 +130,7 @@ class Drain:
 
     def manifest(self, spark: SparkSession) -> DataFrame:
         """``(username, offset)`` of the message each object holds now."""
-        entries = spark.read.option("recursiveFileLookup", "true").schema(
-            "username string, offset long, batch_id long"
-        ).parquet(self.manifest_root)
+        entries = spark.read.option("recursiveFileLookup", "true").schema(_MANIFEST).parquet(self.manifest_root)
         return entries.groupBy("username").agg(F.max("offset").alias("offset"))
 
     def landed(self, spark: SparkSession) -> DataFrame:
