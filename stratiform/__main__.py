@@ -30,7 +30,7 @@ def main(argv=None) -> int:
     parser = argparse.ArgumentParser(prog="stratiform", description=__doc__.splitlines()[0])
     parser.add_argument("job", help="job name, or 'list'")
     parser.add_argument("folder", nargs="?", help="folder of the deployment's Parquet tables")
-    parser.add_argument("--out", help="write the result here as Parquet")
+    parser.add_argument("--out", help="write the result here as Parquet (a new folder)")
     parser.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
     parser.add_argument("--master", help="Spark master, e.g. local[8]")
     args = parser.parse_args(argv)
@@ -42,7 +42,7 @@ def main(argv=None) -> int:
     spark = build_session(args.master)
     result = getattr(jobs, args.job)(spark, args.folder)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.mode("errorifexists").parquet(args.out)
     else:
         result.show(args.show, truncate=60)
     return 0

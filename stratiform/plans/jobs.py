@@ -428,3 +428,8 @@ def short_id_collisions(spark, folder):
 def load_outcomes_by_day(spark, folder):
     """Files, rows loaded and rejected, and failed files per UTC day and table."""
     return quality.load_outcomes_by_day(_t(spark, folder, "load_log"))
+
+
+def ignored_updates(spark, folder):
+    """Staged changes of email or phone for people already in bronze, which loads ignore."""
+    return quality.ignored_updates(_t(spark, folder, "staged_docs"), _t(spark, folder, "bronze_details"))

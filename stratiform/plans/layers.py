@@ -3,7 +3,8 @@
 Each table is a folder under one root. Every append is written by one Spark
 job into a new sub-folder named after the load, and appears when the job
 commits, so a failed load leaves nothing behind and the rows of one load can
-be read back exactly. Reading a table reads all of its loads.
+be read back exactly. Reading a table reads all of its loads since the latest
+truncation; truncating writes a marker instead of deleting anything.
 
 A table can also start from a read-only base snapshot elsewhere (for example
 the current tables of another deployment): it then reads as the snapshot plus
@@ -13,7 +14,6 @@ Truncating or restoring a table detaches its base.
 
 from __future__ import annotations
 
-import time
 import uuid
 from dataclasses import dataclass
 
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stratiform import schemas
+from stratiform.sources.folders import versioned, versions
 
 
 @dataclass
@@ -74,26 +75,32 @@ class LayerStore:
             elif table in self._unwritten:
                 continue
             elif new_root or not self.exists(table):
-                self._empty(table).write.mode("errorifexists").parquet(self.path(table))
+                self._empty(table).write.mode("errorifexists").parquet(versioned(self.path(table), "load"))
         return self
 
     def exists(self, table: str) -> bool:
-        try:
-            self.spark.read.format("binaryFile").load(self.path(table)).select("path").limit(0).collect()
-            return True
-        except Exception as error:  # a missing folder is reported at analysis
-            if "PATH_NOT_FOUND" in str(error) or "does not exist" in str(error):
-                return False
-            raise
+        return versions(self.spark, self.path(table), ("load", "truncated")) is not None
+
+    def _live_loads(self, table: str) -> tuple[list[str], bool]:
+        """Folders of the loads after the latest truncation, and whether one happened."""
+        found = versions(self.spark, self.path(table), ("load", "truncated")) or []
+        cut = max((i for i, (kind, _) in enumerate(found) if kind == "truncated"), default=-1)
+        return [folder for kind, folder in found[cut + 1:] if kind == "load"], cut >= 0
 
     def scan(self, table: str) -> DataFrame:
-        """Every row of ``table``: its base snapshot, if any, and every load."""
+        """Every row of ``table``: its base snapshot (unless truncated since) and every load after the latest truncation."""
         schema = self.schema(table)
+        truncated = False
         if table in self._unwritten:
             own = self._empty(table)
         else:
-            own = self.spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(self.path(table))
-        if table not in self.base:
+            loads, truncated = self._live_loads(table)
+            own = (
+                self.spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(*loads)
+                if loads
+                else self._empty(table)
+            )
+        if table not in self.base or truncated:
             return own
         snapshot = self.spark.read.parquet(self.base[table]).select(
             *[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]
@@ -128,7 +135,7 @@ class LayerStore:
         )
         observation = Observation(f"append_{table}_{uuid.uuid4().hex[:6]}")
         observed = aligned.observe(observation, F.count(F.lit(1)).alias("rows"))
-        load = f"{self.path(table)}/load-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        load = versioned(self.path(table), "load")
         writer = observed.write.mode("errorifexists")
         if partition:
             writer = writer.partitionBy(partition)
@@ -139,16 +146,16 @@ class LayerStore:
         return Appended(table, load, added, self.read_load(table, load, field))
 
     def truncate(self, table: str) -> None:
-        """Empty ``table`` and keep its schema."""
+        """Empty ``table`` and keep its schema.
+
+        A truncation marker is written after the existing loads; readers skip
+        everything before it, so no data is deleted.
+        """
         self.base.pop(table, None)
-        self._empty(table).write.mode("overwrite").parquet(self.path(table))
+        self._empty(table).write.mode("errorifexists").parquet(versioned(self.path(table), "truncated"))
         self._unwritten.discard(table)
 
-    def restore(self, table: str, rows: DataFrame) -> None:
+    def restore(self, table: str, rows: DataFrame) -> Appended:
         """Replace the contents of ``table`` with ``rows`` (for example a snapshot)."""
-        self.base.pop(table, None)
-        target = self.schema(table)
-        rows.select(*[F.col(f.name).cast(f.dataType) for f in target.fields]).write.mode(
-            "overwrite"
-        ).parquet(self.path(table))
-        self._unwritten.discard(table)
+        self.truncate(table)
+        return self.append(table, rows.select(*self.schema(table).names))

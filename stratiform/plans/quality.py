@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stratiform.functions import short_id
+from stratiform import schemas
+from stratiform.functions import json_struct, short_id
 from stratiform.plans.loads import utc_day
 
 
@@ -31,3 +32,31 @@ def load_outcomes_by_day(load_log: DataFrame) -> DataFrame:
         F.sum("error_count").cast("long").alias("rows_rejected"),
         F.count_if(F.col("status") == "LOAD_FAILED").cast("long").alias("failed_files"),
     )
+
+
+def ignored_updates(staged: DataFrame, bronze: DataFrame) -> DataFrame:
+    """Staged documents for ids already in bronze whose email or phone no bronze row of that id has.
+
+    Loads insert only, so these changes never reach the layers. Output: id,
+    username, email, phone, file_name, loaded_at of each such staged row. Both
+    joins are on the id; the comparison of email and phone is NULL-safe.
+    """
+    doc = json_struct("raw", schemas.FLAT_TEXT)
+    typed = staged.select(
+        doc.getField("id").alias("id"),
+        doc.getField("username").alias("username"),
+        doc.getField("email").alias("email"),
+        doc.getField("phone").alias("phone"),
+        "file_name",
+        "loaded_at",
+    )
+    known = bronze.where(F.col("id").isNotNull()).select(
+        F.col("id").alias("b_id"), F.col("email").alias("b_email"), F.col("phone").alias("b_phone")
+    )
+    present = typed.join(known.select("b_id").distinct(), typed["id"] == F.col("b_id"), "left_semi")
+    same = (
+        (present["id"] == known["b_id"])
+        & present["email"].eqNullSafe(known["b_email"])
+        & present["phone"].eqNullSafe(known["b_phone"])
+    )
+    return present.join(known, same, "left_anti")

@@ -8,6 +8,10 @@ The export is sorted globally (range-partitioned on the tracker), so reading
 the parts in name order gives the rows in tracker order. ``read_csv_in_order``
 recovers that order on read with the file path, the split start and the
 position in the split, without funnelling rows through one task.
+
+Each export is written into a new ``export-<time>`` folder under the export
+path and readers take the newest, so a new export replaces the previous one
+without anything being deleted; plain copies work the same way (``plain-<time>``).
 """
 
 from __future__ import annotations
@@ -18,6 +22,7 @@ from pyspark.sql import types as T
 
 from stratiform import schemas
 from stratiform.operators import number_rows
+from stratiform.sources.folders import latest, versioned
 
 CSV_OPTIONS = {
     "sep": ",",
@@ -36,31 +41,35 @@ class ExportMissingError(FileNotFoundError):
     """No export parts were found where the export should be."""
 
 
-def export_csv(gold: DataFrame, path: str) -> None:
-    """Replace the export at ``path`` with gzip CSV parts of ``gold`` in tracker order."""
+def export_csv(gold: DataFrame, path: str) -> str:
+    """Replace the export at ``path`` with gzip CSV parts of ``gold`` in tracker order.
+
+    Returns the folder holding the new parts.
+    """
+    target = versioned(path, "export")
     (
         gold.orderBy(F.col(schemas.TRACKER).asc_nulls_last())
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .options(**CSV_OPTIONS)
         .option("header", "true")
         .option("compression", "gzip")
-        .csv(path)
+        .csv(target)
     )
+    return target
+
+
+def current_export(spark: SparkSession, path: str, kind: str = "export") -> str:
+    """The folder of the newest export (or plain copy) under ``path``; raises if there is none."""
+    folder = latest(spark, path, kind)
+    if folder is None:
+        raise ExportMissingError(f"no {kind} at {path}")
+    return folder
 
 
 def export_parts(spark: SparkSession, path: str, pattern: str = "part-*") -> DataFrame:
-    """The part files of an export (listing only); raises if the folder is missing."""
-    try:
-        return (
-            spark.read.format("binaryFile")
-            .option("pathGlobFilter", pattern)
-            .load(path)
-            .select("path", "length")
-        )
-    except Exception as error:
-        if "PATH_NOT_FOUND" in str(error) or "does not exist" in str(error):
-            raise ExportMissingError(f"no export at {path}") from error
-        raise
+    """The part files of the current export at ``path`` (listing only)."""
+    folder = current_export(spark, path)
+    return spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder).select("path", "length")
 
 
 def read_csv_in_order(spark: SparkSession, path: str, header: bool, schema: T.StructType = GOLD_TEXT) -> DataFrame:
@@ -87,27 +96,30 @@ def read_csv_in_order(spark: SparkSession, path: str, header: bool, schema: T.St
 
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:
-    """The gzip export read back with positions over all parts in name order."""
+    """The current gzip export read back with positions over all parts in name order."""
     if export_parts(spark, path).isEmpty():
         raise ExportMissingError(f"the export at {path} has no parts")
-    return read_csv_in_order(spark, path, header=True)
+    return read_csv_in_order(spark, current_export(spark, path), header=True)
 
 
-def decompress_export(spark: SparkSession, export_path: str, out_path: str) -> None:
-    """Write every gzip part at ``export_path`` as plain CSV parts at ``out_path``.
+def decompress_export(spark: SparkSession, export_path: str, out_path: str) -> str:
+    """Write every gzip part of the current export as plain CSV parts under ``out_path``.
 
     The output has one header, at the start of the first part, so the parts
     concatenated in name order form one CSV file; rows follow the numeric
-    tracker. Raises ``ExportMissingError`` when there is no export.
+    tracker. Raises ``ExportMissingError`` when there is no export. Returns
+    the folder of the plain parts.
     """
     if export_parts(spark, export_path).isEmpty():
         raise ExportMissingError(f"the export at {export_path} has no parts")
+    source = current_export(spark, export_path)
+    target = versioned(out_path, "plain")
     rows = (
         spark.read.schema(GOLD_TEXT)
         .options(**CSV_OPTIONS)
         .option("header", "true")
         .option("multiLine", "true")
-        .csv(export_path)
+        .csv(source)
     )
     data = rows.select(
         F.lit(1).alias("__is_row"), F.col(schemas.TRACKER).cast("long").alias("__tracker"), *GOLD_TEXT.names
@@ -120,16 +132,17 @@ def decompress_export(spark: SparkSession, export_path: str, out_path: str) -> N
         header.unionByName(data)
         .orderBy("__is_row", F.col("__tracker").asc_nulls_last())
         .drop("__is_row", "__tracker")
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .options(**CSV_OPTIONS)
         .option("header", "false")
-        .csv(out_path)
+        .csv(target)
     )
+    return target
 
 
 def read_plain(spark: SparkSession, path: str) -> DataFrame:
-    """Plain CSV written by ``decompress_export``, with positions; the header is checked and dropped."""
-    ordered = read_csv_in_order(spark, path, header=False)
+    """The newest plain CSV written by ``decompress_export``, with positions; the header is checked and dropped."""
+    ordered = read_csv_in_order(spark, current_export(spark, path, "plain"), header=False)
     first = ordered.where(F.col("position") == 1).select(*GOLD_TEXT.names)
     expected = [r for r in first.collect()]
     if not expected or list(expected[0]) != GOLD_TEXT.names:

@@ -77,9 +77,10 @@ class Drain:
         latest = latest.persist()
         try:
             landing.write_objects(latest.select("username", F.col("text").alias("content")), self.landing_root)
+            # A replayed batch writes a second entry; readers take the largest offset.
             latest.select("username", "offset", F.lit(batch_id).cast("long").alias("batch_id")).write.mode(
-                "overwrite"
-            ).parquet(f"{self.manifest_root}/batch-{batch_id:012d}")
+                "errorifexists"
+            ).parquet(f"{self.manifest_root}/batch-{batch_id:012d}-{uuid.uuid4().hex[:8]}")
             handled = int(observation.get.get("handled", 0) or 0)
             written = latest.count()
         finally:

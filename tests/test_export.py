@@ -39,8 +39,8 @@ def test_export_reads_back_in_tracker_order_with_values_intact(spark, scratch):
     gold = gold_rows(spark)
     path = os.path.join(scratch, "export")
     with several_parts(spark):
-        export.export_csv(gold, path)
-    parts = [p for p in os.listdir(path) if p.startswith("part-")]
+        folder = export.export_csv(gold, path)
+    parts = [p for p in os.listdir(folder) if p.startswith("part-")]
     assert len(parts) > 1 and all(p.endswith(".csv.gz") for p in parts)
     back = export.read_export(spark, path).orderBy("position").collect()
     expected = sorted(gold.collect(), key=lambda r: r["customer_tracker"])
@@ -53,20 +53,21 @@ def test_export_reads_back_in_tracker_order_with_values_intact(spark, scratch):
         assert got["id_value"] is None and got["id_name"] == "NULL"
 
 
-def test_second_export_replaces_the_first(spark, scratch):
+def test_second_export_replaces_the_first_without_deleting_it(spark, scratch):
     path = os.path.join(scratch, "export")
-    export.export_csv(gold_rows(spark, 60), path)
+    first = export.export_csv(gold_rows(spark, 60), path)
     export.export_csv(gold_rows(spark, 10), path)
     assert export.read_export(spark, path).count() == 10
+    assert os.path.isdir(first)
 
 
 def test_decompress_writes_one_header_and_keeps_order(spark, scratch):
     path, plain = os.path.join(scratch, "export"), os.path.join(scratch, "plain")
     with several_parts(spark):
         export.export_csv(gold_rows(spark), path)
-        export.decompress_export(spark, path, plain)
-    files = sorted(p for p in os.listdir(plain) if p.startswith("part-"))
-    text = "".join(open(os.path.join(plain, p), encoding="utf-8").read() for p in files)
+        folder = export.decompress_export(spark, path, plain)
+    files = sorted(p for p in os.listdir(folder) if p.startswith("part-"))
+    text = "".join(open(os.path.join(folder, p), encoding="utf-8").read() for p in files)
     assert text.startswith(",".join(schemas.GOLD.names) + "\n")
     assert text.count("customer_tracker") == 1
     back = export.read_plain(spark, plain).orderBy("position").collect()

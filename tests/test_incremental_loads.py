@@ -1,6 +1,7 @@
 """Multi-run scenarios of the gated loads, on documents built here."""
 
 import json
+import os
 
 from stratiform import schemas
 from stratiform.plans import loads
@@ -94,8 +95,11 @@ def test_truncate_keeps_schema_and_restarts_trackers(spark, scratch):
     store = LayerStore(spark, scratch).create()
     stage(store, doc("aaaaa1"), doc("bbbbb1"))
     loads.medallion_run(store)
+    files_before = sorted(os.listdir(store.path("gold")))
     store.truncate("gold")
     assert store.scan("gold").count() == 0
+    assert set(files_before) < set(os.listdir(store.path("gold")))  # nothing deleted
+    assert LayerStore(spark, scratch).scan("gold").count() == 0  # a new reader sees the truncation
     assert store.scan("gold").schema == schemas.GOLD
     added = loads.load_gold(store)
     assert added.rows_added == 2

@@ -56,6 +56,7 @@ def test_drain_keeps_latest_per_username_and_escapes_names(spark, scratch):
 
 def test_drain_stops_at_bad_message_and_resumes_without_loss(spark, scratch):
     topic = os.path.join(scratch, "topic")
+    # The second message is made-up corrupted bytes (invalid UTF-8) for the test.
     write_topic(spark, topic, [message(1, profile("a", 1)), message(2, b"\xff\xfe{bad"), message(3, profile("b", 3))])
     runner = drain.Drain(f"{scratch}/landing", f"{scratch}/manifest", f"{scratch}/checkpoint")
     with pytest.raises(drain.DrainStopped) as stopped:
