@@ -13,7 +13,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratiform import schemas
 from stratiform.operators import high_water_mark
 from stratiform.plans import transforms
 from stratiform.plans.layers import Appended, LayerStore

@@ -39,7 +39,7 @@ from pyspark.sql import functions as F
 
 from stratiform import schemas
 from stratiform.functions import short_id
-from stratiform.operators import number_rows, total_order
+from stratiform.operators import number_rows
 from stratiform.plans import transforms
 from stratiform.plans.layers import LayerStore
 from stratiform.plans.loads import utc_day
@@ -71,6 +71,8 @@ def loads_in_sequence(candidates: DataFrame, key: Column, target: DataFrame, tar
     known = target_keys.where(F.col("__target_key").isNotNull()).distinct().withColumnRenamed("__target_key", _KEY)
     fresh = tagged.join(known, _KEY, "left_anti").join(first_for_key, _KEY, "left")
     stats = target_stats.crossJoin(arrival_stats)
+    # A target that starts empty accepts everything arriving first, NULL keys
+    # included; if one of those keys is NULL nothing is accepted afterwards.
     empty_with_null_first = (F.col("__rows") == 0) & (F.col("__first_null") == F.col("__first"))
     added = fresh.crossJoin(F.broadcast(stats)).where(
         (F.col("__rows") == F.col("__keys"))
@@ -78,7 +80,6 @@ def loads_in_sequence(candidates: DataFrame, key: Column, target: DataFrame, tar
             F.col(_KEY).isNotNull() & (F.col(DAY) == F.col(_FIRST_FOR_KEY))
         )
     )
-    # A target that starts empty also accepts NULL keys that arrive first.
     return added.drop(_KEY, _FIRST_FOR_KEY, "__rows", "__keys", "__first", "__first_null")
 
 

@@ -4,7 +4,6 @@ import datetime as dt
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from stratiform import schemas
 from stratiform.plans import loads, replay
