@@ -22,7 +22,6 @@ whole and writes the same objects again, so nothing is lost or repeated.
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -30,6 +29,7 @@ from pyspark.sql import functions as F
 
 from stratiform.operators import latest_per_key
 from stratiform.sources import landing
+from stratiform.sources.folders import versioned, versions
 from stratiform.sources.topic import with_username
 
 STOP_MARKER = "DRAIN_STOPPED_AT_OFFSET="
@@ -50,11 +50,15 @@ class Drain:
 
     ``handled`` accumulates the messages landed by this drain's batches
     (overwritten ones included) and ``objects`` the objects each batch wrote.
+    Every ``compact_every`` batches the manifest is folded into one snapshot
+    (one row per username), so reading it stays proportional to the number
+    of usernames rather than to the number of batches.
     """
 
     landing_root: str
     manifest_root: str
     checkpoint: str
+    compact_every: int = 100
     handled: int = 0
     objects: int = 0
     batches: list = field(default_factory=list)
@@ -80,7 +84,7 @@ class Drain:
             # A replayed batch writes a second entry; readers take the largest offset.
             latest.select("username", "offset", F.lit(batch_id).cast("long").alias("batch_id")).write.mode(
                 "errorifexists"
-            ).parquet(f"{self.manifest_root}/batch-{batch_id:012d}-{uuid.uuid4().hex[:8]}")
+            ).parquet(versioned(self.manifest_root, "batch"))
             handled = int(observation.get.get("handled", 0) or 0)
             written = latest.count()
         finally:
@@ -88,6 +92,8 @@ class Drain:
         self.handled += handled
         self.objects += written
         self.batches.append((batch_id, handled, written))
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            self.compact(batch.sparkSession)
         if first_bad is not None:
             raise DrainStopped(first_bad)
 
@@ -118,10 +124,15 @@ class Drain:
 
     def _start_manifest(self, spark: SparkSession) -> None:
         """Make sure the manifest can be read before the first batch (an empty part)."""
-        spark.createDataFrame([], _MANIFEST).write.mode("append").parquet(
-            f"{self.manifest_root}/start-{uuid.uuid4().hex[:12]}"
+        spark.createDataFrame([], _MANIFEST).write.mode("errorifexists").parquet(
+            versioned(self.manifest_root, "batch")
         )
 
+    def compact(self, spark: SparkSession) -> None:
+        """Fold the manifest into one snapshot; entries before it are no longer read."""
+        snapshot = self.manifest(spark).select("username", "offset", F.lit(-1).cast("long").alias("batch_id"))
+        snapshot.write.mode("errorifexists").parquet(versioned(self.manifest_root, "compact"))
+
     def report(self, spark: SparkSession) -> DataFrame:
         """One row for the run: messages handled, objects written, and whether it found nothing."""
         return spark.createDataFrame(
@@ -131,7 +142,12 @@ class Drain:
 
     def manifest(self, spark: SparkSession) -> DataFrame:
         """``(username, offset)`` of the message each object holds now."""
-        entries = spark.read.option("recursiveFileLookup", "true").schema(_MANIFEST).parquet(self.manifest_root)
+        found = versions(spark, self.manifest_root, ("batch", "compact")) or []
+        cut = max((i for i, (kind, _) in enumerate(found) if kind == "compact"), default=0)
+        folders = [folder for _, folder in found[cut:]]
+        if not folders:
+            return spark.createDataFrame([], "username string, offset long")
+        entries = spark.read.option("recursiveFileLookup", "true").schema(_MANIFEST).parquet(*folders)
         return entries.groupBy("username").agg(F.max("offset").alias("offset"))
 
     def landed(self, spark: SparkSession) -> DataFrame:

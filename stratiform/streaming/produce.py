@@ -10,6 +10,8 @@ bounded by a time budget or, on recorded input, by the data available.
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,8 +62,10 @@ def produce(
 ):
     """Run the producer over a streaming ``responses`` DataFrame.
 
-    With ``budget_seconds`` the query runs on a fixed interval and is stopped
-    when the budget is spent; without it, it processes what is available and ends.
+    With ``budget_seconds`` the query runs on a fixed interval until the
+    source has nothing more (a bounded source such as the API stream with
+    ``maxRequests``) or the budget is spent, whichever comes first; without
+    it, it processes what is available and ends.
     """
     writer = responses.writeStream.foreachBatch(lambda batch, _: publish_responses(topic, batch)).option(
         "checkpointLocation", checkpoint
@@ -71,6 +75,14 @@ def produce(
         query.awaitTermination()
     else:
         query = writer.trigger(processingTime=interval).start()
-        if not query.awaitTermination(budget_seconds):
+        timer = threading.Timer(budget_seconds, query.stop)
+        timer.start()
+        try:
+            query.processAllAvailable()
+        except Exception:
+            if query.isActive:
+                raise
+        finally:
+            timer.cancel()
             query.stop()
     return query

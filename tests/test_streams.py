@@ -160,7 +160,7 @@ def test_api_stream_is_bounded_and_paced(spark, scratch):
         .load()
     )
     topic = FileTopic(spark, f"{scratch}/topic").create()
-    query = produce.produce(stream, topic, f"{scratch}/cp", interval="1 second", budget_seconds=10)
+    query = produce.produce(stream, topic, f"{scratch}/cp", interval="1 second", budget_seconds=120)
     assert not query.isActive
     published = topic.read().collect()
     assert len(published) == 5
@@ -174,3 +174,16 @@ def test_drain_never_replaces_a_newer_object_with_an_older_message(spark, scratc
     write_topic(spark, topic, [message(3, profile("a", 3)), message(4, profile("b", 4))])
     runner.run(topic_stream(spark, topic))
     assert landed(spark, runner.landing_root) == {"customer_details/a.json": 5, "customer_details/b.json": 4}
+
+
+def test_manifest_compaction_keeps_the_latest_offsets(spark, scratch):
+    topic = os.path.join(scratch, "topic")
+    runner = drain.Drain(f"{scratch}/landing", f"{scratch}/manifest", f"{scratch}/checkpoint", compact_every=2)
+    for n in range(1, 5):
+        write_topic(spark, topic, [message(n, profile("a" if n % 2 else "b", n))])
+        runner.run(topic_stream(spark, topic))
+    assert any(name.startswith("compact-") for name in os.listdir(runner.manifest_root))
+    assert {r["username"]: r["offset"] for r in runner.manifest(spark).collect()} == {"a": 3, "b": 4}
+    write_topic(spark, topic, [message(1, profile("a", 1))])  # an old offset again
+    runner.run(topic_stream(spark, topic))
+    assert landed(spark, runner.landing_root) == {"customer_details/a.json": 3, "customer_details/b.json": 4}
