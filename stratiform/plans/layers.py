@@ -22,7 +22,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stratiform import schemas
-from stratiform.sources.folders import versioned, versions
+from stratiform.sources.folders import stamp, versioned, versions
+
+
+def _name(folder: str) -> str:
+    return folder.rstrip("/").rsplit("/", 1)[-1]
 
 
 @dataclass
@@ -87,6 +91,55 @@ class LayerStore:
         cut = max((i for i, (kind, _) in enumerate(found) if kind == "truncated"), default=-1)
         return [folder for kind, folder in found[cut + 1:] if kind == "load"], cut >= 0
 
+    def last_truncation(self, table: str) -> str | None:
+        """Name of the latest truncation marker of ``table``, if any."""
+        if table in self._unwritten:
+            return None
+        found = versions(self.spark, self.path(table), ("truncated",)) or []
+        return _name(found[-1][1]) if found else None
+
+    def newer_loads(self, table: str, through: str | None) -> tuple[DataFrame, str | None]:
+        """Rows of ``table``'s loads newer than the load named ``through``, and the newest load's name.
+
+        With ``through=None`` (nothing read yet) this is the whole table,
+        base snapshot included.
+        """
+        loads = [] if table in self._unwritten else self._live_loads(table)[0]
+        newest = _name(loads[-1]) if loads else through
+        if through is None:
+            return self.scan(table), newest
+        newer = [folder for folder in loads if _name(folder) > through]
+        if not newer:
+            return self._empty(table), newest
+        rows = self.spark.read.schema(self.schema(table)).option("recursiveFileLookup", "true").parquet(*newer)
+        return rows, newest
+
+    def progress(self, layer: str, source: str) -> str | None:
+        """The newest ``source`` load that ``layer`` has read, or None.
+
+        A truncation of ``layer`` after that record resets it, since rows read
+        before could then be new again.
+        """
+        rows = (
+            self.scan("progress")
+            .where((F.col("layer") == layer) & (F.col("source") == source))
+            .agg(F.max(F.struct("recorded", "through")).alias("last"))
+            .first()["last"]
+        )
+        if rows is None or rows["through"] is None:
+            return None
+        truncated = self.last_truncation(layer)
+        if truncated is not None and truncated.split("-", 1)[1] > rows["recorded"]:
+            return None
+        return rows["through"]
+
+    def record_progress(self, layer: str, source: str, through: str | None) -> None:
+        """Record that ``layer`` has read ``source`` up to the load named ``through``."""
+        if through is None:
+            return
+        row = [(layer, source, through, stamp())]
+        self.append("progress", self.spark.createDataFrame(row, schemas.PROGRESS))
+
     def scan(self, table: str) -> DataFrame:
         """Every row of ``table``: its base snapshot (unless truncated since) and every load after the latest truncation."""
         schema = self.schema(table)

@@ -21,9 +21,22 @@ from stratiform.sources import export as csv_export
 LAYERS = ("bronze", "silver", "gold")
 
 
-def pending_rows(store: LayerStore, candidates: DataFrame | None = None) -> DataFrame:
+def _source_rows(store: LayerStore, layer: str, source: str, incremental: bool):
+    """The source rows a load of ``layer`` must consider, and the newest source load.
+
+    Loads insert only and test keys with NOT IN, and the target only grows
+    between loads, so a source row that one load considered and did not add
+    can never be added by a later one. An incremental load therefore reads
+    only the source loads newer than the last one it read; a truncation of
+    the target starts it over.
+    """
+    through = store.progress(layer, source) if incremental else None
+    return store.newer_loads(source, through)
+
+
+def pending_rows(store: LayerStore, candidates: DataFrame | None = None, incremental: bool = True) -> DataFrame:
     """Staged rows (or ``candidates`` among them) whose id is not yet in bronze."""
-    staged = store.scan("staging") if candidates is None else candidates
+    staged = _source_rows(store, "bronze", "staging", incremental)[0] if candidates is None else candidates
     return transforms.new_staged_rows(staged, store.scan("bronze"))
 
 
@@ -33,26 +46,38 @@ def pending_count(staged: DataFrame, bronze: DataFrame) -> DataFrame:
     return pending.withColumn("ready", F.col("pending") > 0)
 
 
-def load_bronze(store: LayerStore, candidates: DataFrame | None = None) -> Appended:
+def load_bronze(store: LayerStore, candidates: DataFrame | None = None, incremental: bool = True) -> Appended:
     """Append staged documents whose id is not in bronze, typed into the bronze columns.
 
     ``candidates`` narrows the staged rows considered (for example the rows of
-    the latest staging load); by default all of staging is considered.
+    the latest staging load); by default the staging loads bronze has not
+    read yet are considered (all of staging with ``incremental=False``).
     """
-    return store.append("bronze", transforms.type_staged(pending_rows(store, candidates)))
+    if candidates is not None:
+        return store.append("bronze", transforms.type_staged(pending_rows(store, candidates)))
+    staged, through = _source_rows(store, "bronze", "staging", incremental)
+    added = store.append("bronze", transforms.type_staged(transforms.new_staged_rows(staged, store.scan("bronze"))))
+    store.record_progress("bronze", "staging", through)
+    return added
 
 
-def load_silver(store: LayerStore) -> Appended:
+def load_silver(store: LayerStore, incremental: bool = True) -> Appended:
     """Append bronze rows whose short id is not in silver, cleansed."""
-    new = transforms.new_bronze_rows(store.scan("bronze"), store.scan("silver"))
-    return store.append("silver", transforms.cleanse(new))
+    bronze, through = _source_rows(store, "silver", "bronze", incremental)
+    new = transforms.new_bronze_rows(bronze, store.scan("silver"))
+    added = store.append("silver", transforms.cleanse(new))
+    store.record_progress("silver", "bronze", through)
+    return added
 
 
-def load_gold(store: LayerStore) -> Appended:
+def load_gold(store: LayerStore, incremental: bool = True) -> Appended:
     """Append silver rows whose id is not in gold, numbered after gold's largest tracker."""
     gold = store.scan("gold")
-    new = transforms.new_silver_rows(store.scan("silver"), gold)
-    return store.append("gold", transforms.number_for_gold(new, high_water_mark(gold)))
+    silver, through = _source_rows(store, "gold", "silver", incremental)
+    new = transforms.new_silver_rows(silver, gold)
+    added = store.append("gold", transforms.number_for_gold(new, high_water_mark(gold)))
+    store.record_progress("gold", "silver", through)
+    return added
 
 
 @dataclass
@@ -72,19 +97,22 @@ class RunReport:
 
 
 def medallion_run(
-    store: LayerStore, export_path: str | None = None, candidates: DataFrame | None = None
+    store: LayerStore,
+    export_path: str | None = None,
+    candidates: DataFrame | None = None,
+    incremental: bool = True,
 ) -> RunReport:
     """If any staged row is pending, load bronze, silver and gold in turn, then export gold.
 
     The gate is the existence of one pending row, checked without waiting.
     Each layer is committed by its own append, in order.
     """
-    if pending_rows(store, candidates).isEmpty():
+    if pending_rows(store, candidates, incremental).isEmpty():
         return RunReport()
     report = RunReport(
-        bronze=load_bronze(store, candidates).rows_added,
-        silver=load_silver(store).rows_added,
-        gold=load_gold(store).rows_added,
+        bronze=load_bronze(store, candidates, incremental).rows_added,
+        silver=load_silver(store, incremental).rows_added,
+        gold=load_gold(store, incremental).rows_added,
     )
     if export_path:
         csv_export.export_csv(store.scan("gold"), export_path)

@@ -150,12 +150,24 @@ NESTED_PROFILE = T.StructType(
 
 API_BODY = T.StructType([T.StructField("results", T.ArrayType(NESTED_PROFILE))])
 
+# How far a layer's load has read its source: the newest source load it
+# considered, recorded after each load.
+PROGRESS = T.StructType(
+    [
+        T.StructField("layer", T.StringType()),
+        T.StructField("source", T.StringType()),
+        T.StructField("through", T.StringType()),
+        T.StructField("recorded", T.StringType()),
+    ]
+)
+
 LAYER_TABLES = {
     "staging": STAGING,
     "bronze": BRONZE,
     "silver": SILVER,
     "gold": GOLD,
     "load_log": LOAD_LOG,
+    "progress": PROGRESS,
 }
 
 # Names the layered tables carry in the load history.

@@ -114,3 +114,36 @@ def test_positional_append_renames_to_table_columns(spark, scratch):
     store.append("bronze", df)
     assert store.scan("bronze").columns == schemas.PROFILE_COLUMNS
     assert store.scan("bronze").first()["id"] == "k1"
+
+
+def test_incremental_runs_equal_full_scans(spark, scratch):
+    batches = [
+        [doc("bbbbb1"), doc("aaaaa1"), doc("aaaaa1")],
+        [doc("bbbbb1", email="new@example.com")],
+        [doc("bbbbb2"), doc("000001")],
+        [doc(None), doc("ccccc1")],
+        [doc("ddddd1"), doc("ccccc9")],
+    ]
+    incremental = LayerStore(spark, f"{scratch}/incremental").create()
+    full = LayerStore(spark, f"{scratch}/full").create()
+    for batch in batches:
+        stage(incremental, *batch)
+        stage(full, *batch)
+        assert counts(loads.medallion_run(incremental)) == counts(loads.medallion_run(full, incremental=False))
+    for table in ("bronze", "silver", "gold"):
+        a, b = incremental.scan(table), full.scan(table)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    # An incremental run reads only the staging loads it has not read yet.
+    through = incremental.progress("bronze", "staging")
+    rows, _ = incremental.newer_loads("staging", through)
+    assert rows.count() == 0
+
+
+def test_truncating_gold_makes_the_next_load_read_all_of_silver(spark, scratch):
+    store = LayerStore(spark, scratch).create()
+    stage(store, doc("aaaaa1"), doc("bbbbb1"))
+    loads.medallion_run(store)
+    assert store.progress("gold", "silver") is not None
+    store.truncate("gold")
+    assert store.progress("gold", "silver") is None
+    assert loads.load_gold(store).rows_added == 2
