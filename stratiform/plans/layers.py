@@ -57,6 +57,8 @@ class LayerStore:
         # Under a root known to be new, tables not yet written are empty
         # without having to write (or look for) anything.
         self._unwritten = set(self.tables) if new_root else set()
+        # Progress recorded through this store object: (layer, source) -> (through, recorded).
+        self._progress = {}
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
@@ -120,25 +122,33 @@ class LayerStore:
         A truncation of ``layer`` after that record resets it, since rows read
         before could then be new again.
         """
-        rows = (
-            self.scan("progress")
-            .where((F.col("layer") == layer) & (F.col("source") == source))
-            .agg(F.max(F.struct("recorded", "through")).alias("last"))
-            .first()["last"]
-        )
-        if rows is None or rows["through"] is None:
+        if (layer, source) in self._progress:
+            through, recorded = self._progress[(layer, source)]
+        elif "progress" in self._unwritten:
             return None
+        else:
+            last = (
+                self.scan("progress")
+                .where((F.col("layer") == layer) & (F.col("source") == source))
+                .agg(F.max(F.struct("recorded", "through")).alias("last"))
+                .first()["last"]
+            )
+            if last is None or last["through"] is None:
+                return None
+            through, recorded = last["through"], last["recorded"]
+            self._progress[(layer, source)] = (through, recorded)
         truncated = self.last_truncation(layer)
-        if truncated is not None and truncated.split("-", 1)[1] > rows["recorded"]:
+        if truncated is not None and truncated.split("-", 1)[1] > recorded:
             return None
-        return rows["through"]
+        return through
 
     def record_progress(self, layer: str, source: str, through: str | None) -> None:
         """Record that ``layer`` has read ``source`` up to the load named ``through``."""
         if through is None:
             return
-        row = [(layer, source, through, stamp())]
-        self.append("progress", self.spark.createDataFrame(row, schemas.PROGRESS))
+        recorded = stamp()
+        self.append("progress", self.spark.createDataFrame([(layer, source, through, recorded)], schemas.PROGRESS))
+        self._progress[(layer, source)] = (through, recorded)
 
     def scan(self, table: str) -> DataFrame:
         """Every row of ``table``: its base snapshot (unless truncated since) and every load after the latest truncation."""
