@@ -77,14 +77,17 @@ def silver_preview(spark, folder):
 
 
 def short_ids(spark, folder):
+    """The five-character short id of every bronze row."""
     return _t(spark, folder, "bronze_details").select(short_id("id").alias("id"))
 
 
 def recoded_genders(spark, folder):
+    """Bronze gender with exactly 'male'/'female' capitalized."""
     return _t(spark, folder, "bronze_details").select("id", recode_gender("gender").alias("gender"))
 
 
 def cast_coordinates(spark, folder):
+    """Bronze latitude and longitude as 64-bit doubles; text that is not a number fails."""
     return _t(spark, folder, "bronze_details").select(
         "id", cast_coordinate("latitude", "latitude").alias("latitude"),
         cast_coordinate("longitude", "longitude").alias("longitude"),
@@ -92,18 +95,22 @@ def cast_coordinates(spark, folder):
 
 
 def replace_email_domain(spark, folder):
+    """Bronze emails with every literal example.com replaced by yahoo.com."""
     return _t(spark, folder, "bronze_details").select("id", replace_domain("email").alias("email"))
 
 
 def id_name_sentinel(spark, folder):
+    """Bronze id_name with '' turned into the text NULL."""
     return _t(spark, folder, "bronze_details").select("id", blank_to_sentinel("id_name").alias("id_name"))
 
 
 def id_value_passthrough(spark, folder):
+    """Bronze id_value carried unchanged, NULL included."""
     return _t(spark, folder, "bronze_details").select("id", null_to_sentinel("id_value").alias("id_value"))
 
 
 def timestamps_to_minute(spark, folder):
+    """Birth and registration times at minute precision on their own wall clock."""
     return _t(spark, folder, "bronze_details").select(
         "id", timestamp_to_minute("dob", "dob").alias("dob"),
         timestamp_to_minute("registered_date", "registered_date").alias("registered_date"),
@@ -111,6 +118,7 @@ def timestamps_to_minute(spark, folder):
 
 
 def normalize_phones(spark, folder):
+    """Bronze phones reduced to digits, with +1 before exactly ten."""
     return _t(spark, folder, "bronze_details").select("id", normalize_phone("phone").alias("phone"))
 
 
@@ -118,32 +126,39 @@ def normalize_phones(spark, folder):
 
 
 def new_staged_rows(spark, folder):
+    """Staged documents whose JSON id is not yet in bronze (NOT IN semantics)."""
     return transforms.new_staged_rows(_t(spark, folder, "staged_docs"), _t(spark, folder, "bronze_details")).select(
         "raw", "file_name", "loaded_at"
     )
 
 
 def new_bronze_rows(spark, folder):
+    """Bronze rows whose short id is not yet in silver (NOT IN semantics)."""
     return transforms.new_bronze_rows(_t(spark, folder, "bronze_details"), _t(spark, folder, "silver_details"))
 
 
 def skipped_bronze_rows(spark, folder):
+    """Bronze rows whose short id is already a silver id."""
     return transforms.skipped_bronze_rows(_t(spark, folder, "bronze_details"), _t(spark, folder, "silver_details"))
 
 
 def new_silver_rows(spark, folder):
+    """Silver rows whose id is not yet in gold (NOT IN semantics)."""
     return transforms.new_silver_rows(_t(spark, folder, "silver_details"), _t(spark, folder, "gold_details"))
 
 
 def pending_count(spark, folder):
+    """Staged rows not yet in bronze, and whether the layered loads would run."""
     return loads.pending_count(_t(spark, folder, "staged_docs"), _t(spark, folder, "bronze_details"))
 
 
 def high_water_mark(spark, folder):
+    """The largest gold tracker, or 0 for an empty gold."""
     return _high_water_mark(_t(spark, folder, "gold_details"))
 
 
 def distinct_id_values(spark, folder):
+    """The distinct silver id_value values, NULL included."""
     return _t(spark, folder, "silver_details").select("id_value").distinct()
 
 
@@ -166,6 +181,7 @@ def first_load_gold(spark, folder):
 
 
 def sort_gold_by_tracker(spark, folder):
+    """Gold in ascending tracker order."""
     return _t(spark, folder, "gold_details").orderBy(F.col(schemas.TRACKER).asc_nulls_last())
 
 
@@ -178,18 +194,22 @@ def scan_layer(spark, folder):
 
 
 def recent_loads(spark, folder):
+    """Staging loads in the hour up to a fixed as-of time."""
     return audit.recent_loads(_t(spark, folder, "load_log"), as_of=RECENT_AS_OF)
 
 
 def loads_by_pipe(spark, folder):
+    """Every load made by the profiles pipe."""
     return audit.loads_by_pipe(_t(spark, folder, "load_log"))
 
 
 def loads_newest_first(spark, folder):
+    """The load history, newest load first."""
     return audit.loads_newest_first(_t(spark, folder, "load_log"))
 
 
 def ingest_status(spark, folder):
+    """Landed files loaded in their current version, files pending, and the last load time."""
     return audit.ingest_status(_t(spark, folder, "landed_objects"), _t(spark, folder, "load_log"))
 
 
@@ -197,34 +217,42 @@ def ingest_status(spark, folder):
 
 
 def unwrap_responses(spark, folder):
+    """The first result of each successful API response, as JSON text."""
     return api.unwrap_responses(_t(spark, folder, "api_responses"))
 
 
 def flatten_profiles(spark, folder):
+    """The 20 flat profile fields of each successful API response."""
     return api.flatten_profiles(_t(spark, folder, "api_responses"))
 
 
 def compose_text(spark, folder):
+    """The composed country, address and timezone texts of each API profile."""
     return api.composed_texts(_t(spark, folder, "api_responses"))
 
 
 def json_roundtrip(spark, folder):
+    """Each flat API profile encoded as UTF-8 JSON and decoded back."""
     return api.json_roundtrip(_t(spark, folder, "api_responses"))
 
 
 def read_topic(spark, folder):
+    """Every topic message decoded into the typed profile columns."""
     return topic.decode_messages(_t(spark, folder, "profile_messages"))
 
 
 def latest_per_username(spark, folder):
+    """For each username on the topic, its highest-offset message."""
     return topic.latest_per_username(_t(spark, folder, "profile_messages"))
 
 
 def shared_usernames(spark, folder):
+    """Usernames on the topic carried by more than one profile id."""
     return topic.shared_usernames(_t(spark, folder, "profile_messages"))
 
 
 def drain_run_summary(spark, folder):
+    """Messages a drain handles before the first undecodable one, and the objects they leave."""
     return topic.drain_summary(_t(spark, folder, "profile_messages"))
 
 
@@ -232,16 +260,19 @@ def drain_run_summary(spark, folder):
 
 
 def load_bronze(spark, folder):
+    """Append staged documents new to bronze, typed; returns the rows added."""
     store = _store(spark, folder, "load-bronze", restore=("staging", "bronze"))
     return loads.load_bronze(store).rows
 
 
 def load_silver(spark, folder):
+    """Append bronze rows whose short id is new to silver, cleansed; returns the rows added."""
     store = _store(spark, folder, "load-silver", restore=("bronze", "silver"))
     return loads.load_silver(store).rows
 
 
 def load_gold(spark, folder):
+    """Append silver rows new to gold, numbered after the largest tracker; returns the rows added."""
     store = _store(spark, folder, "load-gold", restore=("silver", "gold"))
     return loads.load_gold(store).rows
 
