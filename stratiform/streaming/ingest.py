@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratiform import schemas
+from stratiform.plans import loads
 from stratiform.plans.layers import LayerStore
 from stratiform.sources import landing, staging
 
@@ -49,11 +50,27 @@ def ingest_batch(store: LayerStore, files: DataFrame, only_unlogged: bool = True
     return staged
 
 
-def auto_ingest(store: LayerStore, files: DataFrame, checkpoint: str, available_now: bool = True):
-    """Run the auto-ingest over a streaming ``files`` DataFrame (see ``landing_stream``)."""
-    writer = files.writeStream.foreachBatch(lambda batch, _: ingest_batch(store, batch)).option(
-        "checkpointLocation", checkpoint
-    )
+def auto_ingest(
+    store: LayerStore,
+    files: DataFrame,
+    checkpoint: str,
+    available_now: bool = True,
+    load_layers: bool = False,
+    export_path: str | None = None,
+):
+    """Run the auto-ingest over a streaming ``files`` DataFrame (see ``landing_stream``).
+
+    With ``load_layers`` each micro-batch is followed by the gated bronze,
+    silver and gold loads (and the gold export to ``export_path``), so landed
+    files flow on to gold as they arrive.
+    """
+
+    def run_batch(batch: DataFrame, _batch_id: int) -> None:
+        ingest_batch(store, batch)
+        if load_layers:
+            loads.medallion_run(store, export_path)
+
+    writer = files.writeStream.foreachBatch(run_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     query = writer.start()
     query.awaitTermination()

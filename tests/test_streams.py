@@ -187,3 +187,18 @@ def test_manifest_compaction_keeps_the_latest_offsets(spark, scratch):
     write_topic(spark, topic, [message(1, profile("a", 1))])  # an old offset again
     runner.run(topic_stream(spark, topic))
     assert landed(spark, runner.landing_root) == {"customer_details/a.json": 3, "customer_details/b.json": 4}
+
+
+def test_auto_ingest_can_carry_files_on_to_gold(spark, scratch):
+    root = os.path.join(scratch, "landing")
+    # Made-up landed profiles.
+    docs = [(f"u{i}", json.dumps({"id": f"{i:05d}-x", "dob": "1980-01-01T00:00:00Z",
+                                  "registered_date": "2000-01-01T00:00:00Z"})) for i in range(3)]
+    landing.write_objects(spark.createDataFrame(docs, "username string, content string"), root)
+    store = LayerStore(spark, f"{scratch}/store").create()
+    ingest.auto_ingest(store, ingest.landing_stream(spark, root), f"{scratch}/checkpoint",
+                       load_layers=True, export_path=f"{scratch}/export")
+    gold = sorted((r["customer_tracker"], r["id"]) for r in store.scan("gold").collect())
+    assert gold == [(1, "00000"), (2, "00001"), (3, "00002")]
+    from stratiform.sources import export
+    assert export.read_export(spark, f"{scratch}/export").count() == 3
