@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from stratiform.operators import latest_per_key
 from stratiform.sources import landing
-from stratiform.sources.folders import versioned, versions
+from stratiform.sources.folders import stamp, versioned, versions
 from stratiform.sources.topic import with_username
 
 STOP_MARKER = "DRAIN_STOPPED_AT_OFFSET="
@@ -69,7 +69,7 @@ class Drain:
         counted = marked.where(F.col("usable"))
         if first_bad is not None:
             counted = counted.where(F.col("offset") < F.lit(first_bad))
-        observation = Observation(f"drain_batch_{batch_id}")
+        observation = Observation(f"drain_batch_{batch_id}_{stamp()}")
         counted = counted.observe(observation, F.count(F.lit(1)).alias("handled"))
         latest = latest_per_key(counted.select("username", "offset", "text"), "username", "offset")
         landed = self._landed_offsets(batch.sparkSession)
