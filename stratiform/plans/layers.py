@@ -93,6 +93,13 @@ class LayerStore:
         cut = max((i for i, (kind, _) in enumerate(found) if kind == "truncated"), default=-1)
         return [folder for kind, folder in found[cut + 1:] if kind == "load"], cut >= 0
 
+    def newest_load(self, table: str) -> str | None:
+        """Name of the newest load of ``table`` since its latest truncation, if any."""
+        if table in self._unwritten:
+            return None
+        loads, _ = self._live_loads(table)
+        return _name(loads[-1]) if loads else None
+
     def last_truncation(self, table: str) -> str | None:
         """Name of the latest truncation marker of ``table``, if any."""
         if table in self._unwritten:

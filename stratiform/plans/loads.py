@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stratiform import schemas
 from stratiform.operators import high_water_mark
 from stratiform.plans import transforms
 from stratiform.plans.layers import Appended, LayerStore
@@ -70,13 +71,36 @@ def load_silver(store: LayerStore, incremental: bool = True) -> Appended:
     return added
 
 
+def _tracker_mark(store: LayerStore) -> int | None:
+    """The largest tracker recorded by the last gold load, if gold has not changed since.
+
+    The record names the gold load it describes; any later load or a
+    truncation of gold makes it stale, and the caller scans gold instead.
+    """
+    mark = store.progress("gold", "tracker")
+    if mark is None or "@" not in mark:
+        return None
+    value, load = mark.split("@", 1)
+    return int(value) if store.newest_load("gold") == load else None
+
+
 def load_gold(store: LayerStore, incremental: bool = True) -> Appended:
-    """Append silver rows whose id is not in gold, numbered after gold's largest tracker."""
+    """Append silver rows whose id is not in gold, numbered after gold's largest tracker.
+
+    The largest tracker comes from the record the previous gold load left
+    (one small row) when gold has not changed since; otherwise from a scan of
+    gold's tracker column.
+    """
     gold = store.scan("gold")
     silver, through = _source_rows(store, "gold", "silver", incremental)
     new = transforms.new_silver_rows(silver, gold)
-    added = store.append("gold", transforms.number_for_gold(new, high_water_mark(gold)))
+    mark = _tracker_mark(store) if incremental else None
+    start = mark if mark is not None else high_water_mark(gold)
+    added = store.append("gold", transforms.number_for_gold(new, start))
     store.record_progress("gold", "silver", through)
+    if added.rows_added:
+        largest = added.rows.agg(F.max(schemas.TRACKER)).first()[0]
+        store.record_progress("gold", "tracker", f"{largest}@{added.path.rstrip('/').rsplit('/', 1)[-1]}")
     return added
 
 

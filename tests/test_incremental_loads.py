@@ -3,6 +3,8 @@
 import json
 import os
 
+from pyspark.sql import functions as F
+
 from stratiform import schemas
 from stratiform.plans import loads
 from stratiform.plans.layers import LayerStore
@@ -147,3 +149,19 @@ def test_truncating_gold_makes_the_next_load_read_all_of_silver(spark, scratch):
     store.truncate("gold")
     assert store.progress("gold", "silver") is None
     assert loads.load_gold(store).rows_added == 2
+
+
+def test_tracker_mark_is_used_only_while_gold_is_unchanged(spark, scratch):
+    from stratiform.plans.loads import _tracker_mark
+
+    store = LayerStore(spark, scratch).create()
+    stage(store, doc("aaaaa1"), doc("bbbbb1"))
+    loads.medallion_run(store)
+    assert _tracker_mark(store) == 2
+    # A row appended to gold outside the gold load makes the record stale.
+    extra = store.scan("gold").limit(1).withColumn("customer_tracker", F.lit(10).cast("long"))
+    store.append("gold", extra)
+    assert _tracker_mark(store) is None
+    stage(store, doc("ccccc1"))
+    loads.medallion_run(store)
+    assert max(r[0] for r in store.scan("gold").select("customer_tracker").collect()) == 11
