@@ -1,0 +1,14 @@
+"""Intermediate tables on shared storage, which outlive lost executors."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from stratiform.session import new_work_folder
+
+
+def written(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written once to the shared folder and read back, so later steps don't compute it again."""
+    folder = new_work_folder(df.sparkSession, purpose)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
