@@ -1,0 +1,43 @@
+"""Connected components of a graph too large for one machine."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from stratiform.llm.storage import written
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """``node`` and ``root``, the smallest node it is connected to, for every node of ``links`` (columns a, b) but the roots.
+
+    Two steps alternate until nothing changes: each node hands its larger
+    neighbours, then its smaller ones, to the smallest it knows. The links stay
+    as many, and become stars around the roots in a logarithmic number of rounds.
+    """
+    edges = written(
+        links.filter("a != b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).distinct(), "links"
+    )
+    state = None
+    while True:
+        both = edges.unionByName(edges.select(F.col("root").alias("node"), F.col("node").alias("root")))
+        edges = _to_smallest(both, larger=True)
+        edges = _to_smallest(edges, larger=False)
+        now = edges.agg(F.count("*"), F.sum(F.xxhash64("node", "root").cast("decimal(38,0)"))).head()
+        if now == state:
+            return edges
+        state = now
+
+
+def _to_smallest(edges: DataFrame, larger: bool) -> DataFrame:
+    """Links from the neighbours of each node to the smallest of them and itself."""
+    # Written first, so that the join deals out both sides anew and can split a node with very many links.
+    smallest = written(
+        edges.groupBy("node").agg(F.min("root").alias("low")).select("node", F.least("node", "low").alias("low")), "smallest"
+    )
+    joined = edges.join(smallest, "node")
+    if larger:
+        moved = joined.filter("root > node").select(F.col("root").alias("node"), F.col("low").alias("root"))
+    else:
+        moved = joined.select(F.col("root").alias("node"), F.col("low").alias("root")).unionByName(smallest.withColumnRenamed("low", "root"))
+    return written(moved.filter("node > root").distinct(), "links")
