@@ -44,6 +44,7 @@ MARKED = frozenset(
 KEPT = frozenset("html body main article".split())
 # Start tags that end an open element of the same kind, whose end tag may be missing.
 _CLOSES = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
+_UNFINISHED = re.compile(r"<[a-zA-Z/!?]")
 _WORDS = re.compile(r"[a-z]+")
 # Share of the text above the threshold that the content region holds at least.
 REGION_SHARE = 0.9
@@ -98,6 +99,8 @@ class PageLines(HTMLParser):
             self._text.append(data)
 
     def close(self) -> None:
+        if _UNFINISHED.match(self.rawdata):  # a tag or comment that the page's end cuts off is no text
+            self.rawdata = ""
         super().close()
         self._end_line()
 
