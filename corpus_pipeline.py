@@ -32,7 +32,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each class of near-duplicates, that with the smallest id."""
     copies = duplicate_classes(docs, jobs.SIMILARITY).filter("doc_id != class_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(copies.hint("merge"), "doc_id", "left_anti").select(docs.columns)  # too many for a broadcast
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -45,7 +45,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     """Documents as often as the mix takes them; some sources give each twice, others only a part."""
     mix = mix_sources(docs, jobs.SOURCE_WEIGHTS, jobs.MIX_SHARE, jobs.MOST_REPEATS).filter("taken > 0")
     times = written(mix.select("doc_id", (F.col("taken") / F.col("size")).cast("int").alias("__times")), "mix")
-    repeated = docs.join(times, "doc_id").withColumn("__time", F.explode(F.sequence(F.lit(1), "__times")))
+    repeated = docs.join(times.hint("merge"), "doc_id").withColumn("__time", F.explode(F.sequence(F.lit(1), "__times")))
     return repeated.select(docs.columns)
 
 

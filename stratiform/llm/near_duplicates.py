@@ -177,7 +177,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     def side(name: str) -> DataFrame:
         return texts.select(F.col("id").alias(name), F.col("text").alias(f"text_{name}"))
 
-    return pairs.join(side("a"), "a").join(side("b"), "b").filter(similarity("text_a", "text_b") > 0).select("a", "b").distinct()
+    return pairs.join(side("a"), "a").join(side("b"), "b").filter(similarity("text_a", "text_b") > 0).select("a", "b")
 
 
 def duplicate_classes(docs: DataFrame, similarity: float = 0.8, id_column: str = "doc_id", text_column: str = "text", rounds: int = 2) -> DataFrame:
@@ -201,11 +201,14 @@ def duplicate_classes(docs: DataFrame, similarity: float = 0.8, id_column: str =
     distinct = signatures.join(firsts.select(F.col("first").alias("id"), "copy"), ["id", "copy"], "left_semi")
     bands = written(distinct.select("id", F.posexplode("sketch").alias("band", "value")).distinct(), "bands")
 
-    links = roots = None
+    links = roots = involved = None
     for _ in range(rounds):
         pairs = written(_candidates(bands, roots), "pairs")
-        involved = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-        new = written(_verified(pairs, texts.join(involved, "id", "left_semi"), similarity), "links")
+        if involved is None:
+            # The first pairs name every text that later ones can. So many ids outgrow a broadcast, whatever Spark expects of them.
+            ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+            involved = written(texts.join(ids.hint("merge"), "id", "left_semi"), "compared-texts")
+        new = written(_verified(pairs, involved, similarity), "links")
         if roots is not None and new.isEmpty():
             break
         links = new if links is None else links.unionByName(new)
