@@ -186,4 +186,6 @@ def identify_languages(df: DataFrame, model: PieceModel, text_column: str = "tex
             yield pd.DataFrame(out + block(waiting), columns=["lang", "score"])
 
     label, score = columns
+    # Declared so, Spark doesn't work it out anew for a filter on its result.
+    best = best.asNondeterministic()
     return df.withColumn("__best", best(F.col(text_column))).withColumns({label: F.col("__best.lang"), score: F.col("__best.score")}).drop("__best")
