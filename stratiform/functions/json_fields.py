@@ -28,15 +28,21 @@ def json_struct(text, schema=schemas.FLAT_TEXT) -> Column:
 def is_json_document(text) -> Column:
     """True when the text is one well-formed JSON document (strict syntax), else false.
 
-    Documents that repeat a key are rejected too.
+    Documents that repeat a key are rejected too, as is text after the document:
+    Spark's parser stops there, but not inside brackets. Either kind of bracket
+    alone could be closed by the text itself.
     """
-    return F.coalesce(F.try_parse_json(_col(text)).isNotNull(), F.lit(False))
+    t = _col(text)
+    listed = F.try_parse_json(F.concat(F.lit("["), t, F.lit("]")))
+    named = F.try_parse_json(F.concat(F.lit('{"document":'), t, F.lit("}")))
+    one = F.try_variant_get(listed, "$[0]", "variant").isNotNull() & F.try_variant_get(listed, "$[1]", "variant").isNull()
+    return F.coalesce(one & named.isNotNull(), F.lit(False))
 
 
 def is_json_object(text) -> Column:
     """True when the text is one well-formed JSON object, else false (never NULL)."""
     t = _col(text)
-    return is_json_document(t) & F.coalesce(F.startswith(F.ltrim(t), F.lit("{")), F.lit(False))
+    return is_json_document(t) & F.coalesce(F.rlike(t, F.lit(r"^[ \t\r\n]*\{")), F.lit(False))
 
 
 def age_from_text(c, strict: bool = True) -> Column:

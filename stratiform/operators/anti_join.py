@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 _KEY = "__source_key"
 _TARGET_KEY = "__target_key"
+_SALT = "__salt"
 _ROWS = "__target_rows"
 _KEYS = "__target_keys"
 
@@ -40,30 +41,37 @@ def not_in(
     Every source row is kept or dropped on its own: repeated rows and repeated
     keys all survive. With ``null_aware=False`` this is a plain anti join.
     """
-    # Distinct target keys (NULL forms its own group) feed both the join and
-    # the NULL rules. The join side is deduplicated map-side first, and its
-    # hash partitioning on the key serves the join without another shuffle.
-    distinct_keys = _target_keys(target, target_key).distinct()
-    tagged = source.withColumn(_KEY, source_key)
-    non_null = distinct_keys.where(F.col(_TARGET_KEY).isNotNull())
-    kept = tagged.join(non_null, tagged[_KEY] == non_null[_TARGET_KEY], "left_anti")
+    keys = _target_keys(target, target_key)
+    kept = _spread(source, source_key).join(_unsalted(keys), [_KEY, _SALT], "left_anti")
     if null_aware:
-        # One row whatever the target size, so the broadcast is bounded:
-        # no groups means an empty target; a group more than non-null keys
-        # means the target holds a NULL key.
-        stats = distinct_keys.agg(
+        # One row whatever the target size, so the broadcast is bounded.
+        stats = keys.agg(
             F.count(F.lit(1)).alias(_ROWS), F.count(F.col(_TARGET_KEY)).alias(_KEYS)
         )
         kept = kept.crossJoin(F.broadcast(stats)).where(
             (F.col(_ROWS) == 0)
             | ((F.col(_ROWS) == F.col(_KEYS)) & F.col(_KEY).isNotNull())
         )
-        kept = kept.drop(_ROWS, _KEYS)
-    return kept.drop(_KEY)
+    return kept.select(source.columns)
 
 
 def present_in(source: DataFrame, source_key: Column, target: DataFrame, target_key="id") -> DataFrame:
     """Rows of ``source`` whose non-null key equals some non-null target key."""
-    keys = _target_keys(target, target_key).where(F.col(_TARGET_KEY).isNotNull()).distinct()
-    tagged = source.withColumn(_KEY, source_key)
-    return tagged.join(keys, tagged[_KEY] == keys[_TARGET_KEY], "left_semi").drop(_KEY)
+    keys = _unsalted(_target_keys(target, target_key))
+    return _spread(source, source_key).join(keys, [_KEY, _SALT], "left_semi").select(source.columns)
+
+
+def _spread(source: DataFrame, source_key: Column) -> DataFrame:
+    """``source`` with its key; rows without one, which match nothing, are dealt out evenly by a salt."""
+    salt = F.when(F.col(_KEY).isNull(), F.xxhash64(*source.columns)).otherwise(F.lit(0)).cast("long")
+    return source.withColumn(_KEY, source_key).withColumn(_SALT, salt)
+
+
+def _unsalted(keys: DataFrame) -> DataFrame:
+    """Target keys as they are, repeats included.
+
+    Removing repeats first would fix how the join is partitioned, and adaptive
+    execution could no longer split a key that very many source rows share.
+    """
+    known = keys.where(F.col(_TARGET_KEY).isNotNull())
+    return known.select(F.col(_TARGET_KEY).alias(_KEY), F.lit(0).cast("long").alias(_SALT))

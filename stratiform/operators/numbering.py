@@ -15,13 +15,16 @@ many tasks:
    so its size is bounded by the partition count, not by the data) gives each
    partition's offset, which is broadcast and added.
 
-The count branch and the numbering branch read the same range exchange, which
-Spark plans once and reuses.
+The sorted partitions are written once to the session's shared folder, and both
+the counts and the numbers come from what was written. Planned twice, the range
+shuffle could sample different bounds for each, and numbers would repeat.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stratiform.session import new_work_folder
+
 _TIE = "__tie"
 _PART = "__part"
 _POS = "__pos"
@@ -61,20 +64,22 @@ def number_rows(
     ranged = df.withColumn(_TIE, F.monotonically_increasing_id()).repartitionByRange(
         partitions, *sort
     )
-    counts = ranged.groupBy(F.spark_partition_id().alias(_PART)).agg(
-        F.count(F.lit(1)).alias(_ROWS)
-    )
-    offsets = counts.select(
-        _PART,
-        (F.sum(_ROWS).over(Window.orderBy(_PART)) - F.col(_ROWS)).alias(_OFFSET),
-    )
-    local = (
+    placed = (
         ranged.sortWithinPartitions(*sort)
         .withColumn(_PART, F.spark_partition_id())
         .withColumn(
             _POS,
             F.monotonically_increasing_id() - F.shiftleft(F.col(_PART).cast("long"), 33),
         )
+        .drop(_TIE)
+    )
+    folder = new_work_folder(spark, "numbering")
+    placed.write.parquet(folder)
+    local = spark.read.schema(placed.schema).parquet(folder)
+    counts = local.groupBy(_PART).agg(F.count(F.lit(1)).alias(_ROWS))
+    offsets = counts.select(
+        _PART,
+        (F.sum(_ROWS).over(Window.orderBy(_PART)) - F.col(_ROWS)).alias(_OFFSET),
     )
     numbered = local.join(F.broadcast(offsets), _PART)
     if isinstance(start, DataFrame):

@@ -300,12 +300,15 @@ def medallion_run(spark, folder):
 
 
 def daily_incremental_runs(spark, folder):
-    """Replay staging one UTC day at a time with a gated run after each day.
-
-    Computed set-based for all days at once (see ``plans.replay``); the
-    day-by-day loop ``loads.daily_runs`` gives the same tables and counts.
-    """
+    """Replay staging one UTC day at a time: each day ends with a gated run, which commits every layer and exports gold."""
     store = _store(spark, folder, "daily", restore=("bronze", "silver", "gold"))
+    added = loads.daily_runs(store, _t(spark, folder, "staged_docs"), f"{store.root}/export")
+    return spark.createDataFrame(added, "day date, layer string, rows_added bigint")
+
+
+def replay_all_days(spark, folder):
+    """The tables and counts of ``daily_incremental_runs`` worked out for all days at once, with one commit a layer and one export."""
+    store = _store(spark, folder, "replay", restore=("bronze", "silver", "gold"))
     return replay.replay_days(store, _t(spark, folder, "staged_docs"), export_path=f"{store.root}/export")
 
 
@@ -341,22 +344,22 @@ def bulk_load_json(spark, folder):
     return staged.rows.select("raw", "file_name")
 
 
-def _lenient(spark, folder, purpose, only_unlogged):
-    from stratiform.streaming.ingest import ingest_batch
-
-    store = _store(spark, folder, purpose, restore=("load_log",))
-    staged = ingest_batch(store, _t(spark, folder, "landed_objects"), only_unlogged=only_unlogged)
-    return staged.rows.select("raw", "file_name")
-
-
 def auto_ingest_landing(spark, folder):
-    """Stage landed files the load log has never recorded; bad files are logged and skipped."""
-    return _lenient(spark, folder, "auto-ingest", True)
+    """Stage landed files the load log has never recorded, as a stream; bad files are logged and skipped."""
+    from stratiform.streaming.ingest import auto_ingest
+
+    store = _store(spark, folder, "auto-ingest", restore=("load_log",))
+    files = spark.readStream.schema(schemas.LANDED_OBJECT).option("pathGlobFilter", "landed_objects.parquet").parquet(folder)
+    auto_ingest(store, files, f"{store.root}/checkpoint")
+    return store.scan("staging").select("raw", "file_name")
 
 
 def refresh_ingest(spark, folder):
     """Stage landed files whose current version the load log has not recorded."""
-    return _lenient(spark, folder, "refresh", False)
+    from stratiform.streaming.ingest import ingest_batch
+
+    store = _store(spark, folder, "refresh", restore=("load_log",))
+    return ingest_batch(store, _t(spark, folder, "landed_objects"), only_unlogged=False).rows.select("raw", "file_name")
 
 
 def load_history(spark, folder):

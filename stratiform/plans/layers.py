@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stratiform import schemas
-from stratiform.sources.folders import stamp, versioned, versions
+from stratiform.sources.folders import key_digest, stamp, versioned, versions
 
 
 def _name(folder: str) -> str:
@@ -107,55 +107,51 @@ class LayerStore:
         found = versions(self.spark, self.path(table), ("truncated",)) or []
         return _name(found[-1][1]) if found else None
 
-    def newer_loads(self, table: str, through: str | None) -> tuple[DataFrame, str | None]:
-        """Rows of ``table``'s loads newer than the load named ``through``, and the newest load's name.
+    def newer_loads(self, table: str, read: list[str] | None) -> tuple[DataFrame, list[str]]:
+        """Rows of ``table``'s loads that aren't among those named in ``read``, and the names of these loads.
 
-        With ``through=None`` (nothing read yet) this is the whole table,
-        base snapshot included.
+        Loads count from when they are finished, so one that started early and
+        ended late is still new. With ``read=None`` (nothing read yet) this is
+        the whole table, base snapshot included.
         """
         loads = [] if table in self._unwritten else self._live_loads(table)[0]
-        newest = _name(loads[-1]) if loads else through
-        if through is None:
-            return self.scan(table), newest
-        newer = [folder for folder in loads if _name(folder) > through]
+        newer = [folder for folder in loads if _name(folder) not in (read or ())]
         if not newer:
-            return self._empty(table), newest
+            return self.scan(table) if read is None else self._empty(table), []
         rows = self.spark.read.schema(self.schema(table)).option("recursiveFileLookup", "true").parquet(*newer)
-        return rows, newest
+        if read is None and table in self.base:
+            rows = self._snapshot(table).unionByName(rows)
+        return rows, [_name(folder) for folder in newer]
 
-    def progress(self, layer: str, source: str) -> str | None:
-        """The newest ``source`` load that ``layer`` has read, or None.
+    def progress(self, layer: str, source: str) -> list[str] | None:
+        """What was recorded of ``layer`` reading ``source``, oldest first, or None.
 
-        A truncation of ``layer`` after that record resets it, since rows read
-        before could then be new again.
+        A truncation of ``layer`` resets it, since rows read before could then
+        be new again.
         """
-        if (layer, source) in self._progress:
-            through, recorded = self._progress[(layer, source)]
-        elif "progress" in self._unwritten:
-            return None
-        else:
-            last = (
-                self.scan("progress")
-                .where((F.col("layer") == layer) & (F.col("source") == source))
-                .agg(F.max(F.struct("recorded", "through")).alias("last"))
-                .first()["last"]
-            )
-            if last is None or last["through"] is None:
+        if (layer, source) not in self._progress:
+            if "progress" in self._unwritten:
                 return None
-            through, recorded = last["through"], last["recorded"]
-            self._progress[(layer, source)] = (through, recorded)
+            rows = self.scan("progress").where((F.col("layer") == layer) & (F.col("source") == source))
+            self._progress[(layer, source)] = sorted((r["recorded"], r["through"]) for r in rows.collect())
         truncated = self.last_truncation(layer)
-        if truncated is not None and truncated.split("-", 1)[1] > recorded:
-            return None
-        return through
+        since = truncated.split("-", 1)[1] if truncated else ""
+        return [through for recorded, through in self._progress[(layer, source)] if recorded > since] or None
 
-    def record_progress(self, layer: str, source: str, through: str | None) -> None:
-        """Record that ``layer`` has read ``source`` up to the load named ``through``."""
-        if through is None:
+    def record_progress(self, layer: str, source: str, through: list[str]) -> None:
+        """Record that ``layer`` has read the loads of ``source`` named in ``through``."""
+        if not through:
             return
-        recorded = stamp()
-        self.append("progress", self.spark.createDataFrame([(layer, source, through, recorded)], schemas.PROGRESS))
-        self._progress[(layer, source)] = (through, recorded)
+        self.progress(layer, source)  # so that what earlier sessions recorded is known
+        known = self._progress.get((layer, source), [])
+        new = [(stamp(), name) for name in through]
+        self.append("progress", self.spark.createDataFrame([(layer, source, name, at) for at, name in new], schemas.PROGRESS))
+        self._progress[(layer, source)] = [*known, *new]
+
+    def _snapshot(self, table: str) -> DataFrame:
+        return self.spark.read.parquet(self.base[table]).select(
+            *[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema(table).fields]
+        )
 
     def scan(self, table: str) -> DataFrame:
         """Every row of ``table``: its base snapshot (unless truncated since) and every load after the latest truncation."""
@@ -172,10 +168,7 @@ class LayerStore:
             )
         if table not in self.base or truncated:
             return own
-        snapshot = self.spark.read.parquet(self.base[table]).select(
-            *[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]
-        )
-        return snapshot.unionByName(own)
+        return self._snapshot(table).unionByName(own)
 
     def read_load(self, table: str, path: str, partition: T.StructField | None = None) -> DataFrame:
         """The rows of one load; with ``partition``, also its partition column."""
@@ -184,14 +177,20 @@ class LayerStore:
             schema = T.StructType([*schema.fields, partition])
         return self.spark.read.schema(schema).option("basePath", path).parquet(path)
 
-    def append(self, table: str, rows: DataFrame, partition: str | None = None) -> Appended:
+    def append(self, table: str, rows: DataFrame, partition: str | None = None, key: str | None = None) -> Appended:
         """Append ``rows`` by column position, whatever their names, as one load.
 
         Values are cast to the table's types. The row count is observed while
         writing, so the rows are computed once. With ``partition``, the rows
         carry that extra last column and the load is split into one folder per
-        value; readers of the table ignore the column.
+        value; readers of the table ignore the column. A load whose ``key`` an
+        earlier load of the table has is a repeat, and adds nothing.
         """
+        if key is not None and table not in self._unwritten:
+            for _, load in versions(self.spark, self.path(table), ("load",)) or []:
+                if load.endswith(f"-{key_digest(key)}"):
+                    earlier = self.read_load(table, load)
+                    return Appended(table, load, earlier.count(), earlier)
         target = self.schema(table)
         data_columns = rows.columns[:-1] if partition else rows.columns
         if len(data_columns) != len(target.fields):
@@ -205,7 +204,7 @@ class LayerStore:
         )
         observation = Observation(f"append_{table}_{uuid.uuid4().hex[:6]}")
         observed = aligned.observe(observation, F.count(F.lit(1)).alias("rows"))
-        load = versioned(self.path(table), "load")
+        load = versioned(self.path(table), "load", key)
         writer = observed.write.mode("errorifexists")
         if partition:
             writer = writer.partitionBy(partition)

@@ -23,12 +23,12 @@ LAYERS = ("bronze", "silver", "gold")
 
 
 def _source_rows(store: LayerStore, layer: str, source: str, incremental: bool):
-    """The source rows a load of ``layer`` must consider, and the newest source load.
+    """The source rows a load of ``layer`` must consider, and the names of their loads.
 
     Loads insert only and test keys with NOT IN, and the target only grows
     between loads, so a source row that one load considered and did not add
     can never be added by a later one. An incremental load therefore reads
-    only the source loads newer than the last one it read; a truncation of
+    only the source loads it has not read yet; a truncation of
     the target starts it over.
     """
     through = store.progress(layer, source) if incremental else None
@@ -78,9 +78,9 @@ def _tracker_mark(store: LayerStore) -> int | None:
     truncation of gold makes it stale, and the caller scans gold instead.
     """
     mark = store.progress("gold", "tracker")
-    if mark is None or "@" not in mark:
+    if mark is None:
         return None
-    value, load = mark.split("@", 1)
+    value, load = mark[-1].split("@", 1)
     return int(value) if store.newest_load("gold") == load else None
 
 
@@ -100,7 +100,7 @@ def load_gold(store: LayerStore, incremental: bool = True) -> Appended:
     store.record_progress("gold", "silver", through)
     if added.rows_added:
         largest = added.rows.agg(F.max(schemas.TRACKER)).first()[0]
-        store.record_progress("gold", "tracker", f"{largest}@{added.path.rstrip('/').rsplit('/', 1)[-1]}")
+        store.record_progress("gold", "tracker", [f"{largest}@{added.path.rstrip('/').rsplit('/', 1)[-1]}"])
     return added
 
 

@@ -148,7 +148,6 @@ NESTED_PROFILE = T.StructType(
     ]
 )
 
-API_BODY = T.StructType([T.StructField("results", T.ArrayType(NESTED_PROFILE))])
 
 # How far a layer's load has read its source: the newest source load it
 # considered, recorded after each load.
@@ -172,7 +171,6 @@ LAYER_TABLES = {
 
 # Names the layered tables carry in the load history.
 STAGING_TABLE_NAME = "customer_details_json_stage"
-LAYER_TABLE_NAME = "customer_details"
 DEFAULT_PIPE = "profiles_pipe"
 TOPIC_NAME = "profiles"
 LANDING_PREFIX = "customer_details/"

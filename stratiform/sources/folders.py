@@ -7,6 +7,7 @@ they need by name. Nothing the caller pointed at is ever removed.
 
 from __future__ import annotations
 
+import hashlib
 import re
 import time
 import uuid
@@ -19,39 +20,31 @@ def stamp() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
-def versioned(path: str, kind: str) -> str:
-    """A new sub-folder of ``path`` for one write of ``kind``."""
-    return f"{path.rstrip('/')}/{kind}-{stamp()}"
+def versioned(path: str, kind: str, key: str | None = None) -> str:
+    """A new sub-folder of ``path`` for one write of ``kind``; its name ends with the digest of ``key``, if given."""
+    name = stamp() if key is None else f"{time.time_ns():020d}-{key_digest(key)}"
+    return f"{path.rstrip('/')}/{kind}-{name}"
+
+
+def key_digest(key: str) -> str:
+    return hashlib.sha256(key.encode()).hexdigest()[:32]
 
 
 def versions(spark: SparkSession, path: str, kinds) -> list[tuple[str, str]] | None:
-    """``(kind, folder)`` of the versioned sub-folders of ``path``, oldest first.
+    """``(kind, folder)`` of the finished versioned sub-folders of ``path``, oldest first.
 
-    Uses the file listing only (no Spark job, no file is opened). Returns None
-    when ``path`` does not exist.
+    A write that is under way, or was broken off, has no ``_SUCCESS`` file yet
+    and isn't listed. One listing looks at the sub-folders only, however many
+    files they hold. Returns None when ``path`` does not exist.
     """
-    try:
-        files = (
-            spark.read.format("binaryFile")
-            .option("recursiveFileLookup", "true")
-            .load(path)
-            .inputFiles()
-        )
-    except Exception as error:
-        if "PATH_NOT_FOUND" in str(error) or "does not exist" in str(error):
-            return None
-        raise
-    pattern = re.compile(r"/((" + "|".join(map(re.escape, kinds)) + r")-\d{20}-[0-9a-f]{8})/")
-    found = {}
-    for name in files:
-        match = None
-        for match in pattern.finditer(name):
-            pass
-        if match:
-            found[match.group(1)] = match.group(2)
-    base = path.rstrip("/")
-    ordered = sorted(found, key=lambda folder: folder.split("-", 1)[1])
-    return [(found[folder], f"{base}/{folder}") for folder in ordered]
+    root = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = root.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not store.exists(root):
+        return None
+    pattern = re.compile("(" + "|".join(map(re.escape, kinds)) + r")-\d{20}-[0-9a-f]{8,}")
+    names = [f.getPath().getParent().getName() for f in store.globStatus(spark._jvm.org.apache.hadoop.fs.Path(root, "*/_SUCCESS")) or []]
+    found = [(match[1], name) for name in names if (match := pattern.fullmatch(name))]
+    return [(kind, f"{path.rstrip('/')}/{name}") for kind, name in sorted(found, key=lambda x: x[1].split("-", 1)[1])]
 
 
 def latest(spark: SparkSession, path: str, kind: str) -> str | None:

@@ -187,13 +187,6 @@ class FileTopic:
         message.write.mode("append").parquet(f"{self.root}/batch-{_stamp()}")
         self._unpublished = False
 
-    def copy_from(self, messages: DataFrame) -> None:
-        """Write recorded messages (the Kafka source's columns) into this topic."""
-        messages.select(
-            *[F.col(f.name).cast(f.dataType) for f in schemas.TOPIC_MESSAGE.fields],
-            F.lit(None).cast(schemas.PUBLISHED_MESSAGE["headers"].dataType).alias("headers"),
-        ).write.mode("append").parquet(f"{self.root}/batch-{_stamp()}")
-
 
 def header_value(name: str) -> Column:
     """The text of the first header called ``name``."""

@@ -36,15 +36,19 @@ def landing_stream(spark: SparkSession, root: str, files_per_trigger: int = 1000
     )
 
 
-def ingest_batch(store: LayerStore, files: DataFrame, only_unlogged: bool = True, pipe_name: str | None = schemas.DEFAULT_PIPE):
-    """Stage one batch of landed files leniently and log every file; returns the staging load."""
+def ingest_batch(store: LayerStore, files: DataFrame, only_unlogged: bool = True, pipe_name: str | None = schemas.DEFAULT_PIPE, key: str | None = None):
+    """Stage one batch of landed files leniently and log every file; returns the staging load.
+
+    ``key`` names the batch: if it is repeated after a failure, what its first
+    try has staged or logged is not added again.
+    """
     log = store.scan("load_log")
     chosen = staging.new_files(files, log) if only_unlogged else staging.pending_files(files, log)
     classified = staging.classify(chosen).persist()
     try:
         at = staging.load_time()
-        staged = store.append("staging", staging.staged_rows(classified, at))
-        store.append("load_log", staging.log_rows(classified, at, pipe_name=pipe_name))
+        staged = store.append("staging", staging.staged_rows(classified, at), key=key)
+        store.append("load_log", staging.log_rows(classified, at, pipe_name=pipe_name), key=key)
     finally:
         classified.unpersist()
     return staged
@@ -65,8 +69,8 @@ def auto_ingest(
     files flow on to gold as they arrive.
     """
 
-    def run_batch(batch: DataFrame, _batch_id: int) -> None:
-        ingest_batch(store, batch)
+    def run_batch(batch: DataFrame, batch_id: int) -> None:
+        ingest_batch(store, batch, key=f"{checkpoint}#{batch_id}")
         if load_layers:
             loads.medallion_run(store, export_path)
 
