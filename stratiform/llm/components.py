@@ -11,22 +11,25 @@ from stratiform.llm.storage import written
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``root``, the smallest node it is connected to, for every node of ``links`` (columns a, b) but the roots.
 
-    Two steps alternate until nothing changes: each node hands its larger
-    neighbours, then its smaller ones, to the smallest it knows. The links stay
-    as many, and become stars around the roots in a logarithmic number of rounds.
+    Two steps alternate: each node hands its larger neighbours, then its
+    smaller ones, to the smallest it knows. The links stay as many, and become
+    stars around the roots in a logarithmic number of rounds.
     """
     edges = written(
         links.filter("a != b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).distinct(), "links"
     )
-    state = None
-    while True:
+    while not _are_stars(edges):
         both = edges.unionByName(edges.select(F.col("root").alias("node"), F.col("node").alias("root")))
-        edges = _to_smallest(both, larger=True)
-        edges = _to_smallest(edges, larger=False)
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("node", "root").cast("decimal(38,0)"))).head()
-        if now == state:
-            return edges
-        state = now
+        edges = _to_smallest(_to_smallest(both, larger=True), larger=False)
+    return edges
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node has a single root, and no root has one itself."""
+    ends = edges.select("node", F.lit(1).alias("roots"), F.lit(0).alias("nodes")).unionByName(
+        edges.select(F.col("root").alias("node"), F.lit(0).alias("roots"), F.lit(1).alias("nodes"))
+    )
+    return ends.groupBy("node").agg(F.sum("roots").alias("roots"), F.max("nodes").alias("nodes")).filter("roots > 1 or roots = 1 and nodes = 1").isEmpty()
 
 
 def _to_smallest(edges: DataFrame, larger: bool) -> DataFrame:
