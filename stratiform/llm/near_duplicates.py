@@ -4,7 +4,9 @@ Texts are sequences of five-word shingles, each labelled with its occurrence
 number so that repeats differ. A sketch value takes the few shingles with the
 smallest hashes and keeps their order in the text: texts that share one agree
 in content and order, as texts a few edits apart do. Documents that share a
-sketch value are candidates; the candidates' shingles are aligned.
+sketch value are candidates; the candidates' shingles are aligned. Where many
+different texts share a sketch value, as texts on one template do, those with
+rare shingles in common are candidates.
 """
 
 from __future__ import annotations
@@ -27,6 +29,8 @@ SHINGLE_WORDS = 5
 SKETCH_VALUES, ORDERED_SHINGLES = 16, 3
 # Characters hashed at a time.
 BLOCK_CHARS = 1_000_000
+# Shingles are counted in 2 ** COUNTER_BITS counters.
+COUNTER_BITS = 20
 
 _BASE = 0x9E3779B97F4A7C15
 _SEEDS = np.random.default_rng(0).integers(1, 2**63, SKETCH_VALUES, dtype=np.uint64)
@@ -163,6 +167,67 @@ def _candidates(bands: DataFrame, roots: DataFrame | None) -> DataFrame:
     return members.join(buckets, ["band", "value"]).filter("id != leader").select(F.greatest("id", "leader").alias("a"), F.least("id", "leader").alias("b")).distinct()
 
 
+def _where_classes_meet(members: DataFrame, keys: list[str], more_than: int = 1) -> DataFrame:
+    """The ``members`` in groups of equal ``keys`` that have several classes and ``more_than`` so many texts."""
+    # Written first, as in _candidates.
+    groups = members.groupBy(*keys).agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n"))
+    return members.join(written(groups.filter(f"low < high and n > {more_than}").select(*keys), "meetings"), keys, "left_semi")
+
+
+def _counters(shingles: np.ndarray) -> np.ndarray:
+    return (shingles >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)
+
+
+def _shingle_counts(texts: DataFrame) -> np.ndarray:
+    """How many shingles of all ``texts`` fall to each counter."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        hasher = _Hasher()
+        counts = np.zeros(2**COUNTER_BITS, np.int64)
+        for batch in batches:
+            for text in batch["text"]:
+                np.add.at(counts, _counters(labelled_shingles(hasher.words(text))), 1)
+        used = np.flatnonzero(counts)
+        yield pd.DataFrame({"counter": used, "n": counts[used]})
+
+    found = texts.select("text").mapInPandas(count, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toPandas()
+    counts = np.zeros(2**COUNTER_BITS, np.int64)
+    counts[found["counter"].to_numpy(np.int64)] = found["n"]
+    return counts
+
+
+def _rare_candidates(texts: DataFrame, least: float) -> DataFrame:
+    """All pairs of ``texts`` (id, root, text) from different classes that can reach ``least``, by their rarest shingles.
+
+    Put in one order, the shingles of two such texts have their first common
+    one so early that enough can follow it. This holds for any order; with the
+    rarest first, what a template gives to very many texts comes too late.
+    """
+    counts = _shingle_counts(texts)
+
+    def rarest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        hasher = _Hasher()
+        for batch in batches:
+            rows = []
+            for number, root, text in zip(batch["id"], batch["root"], batch["text"], strict=True):
+                shingles = labelled_shingles(hasher.words(text))
+                first = np.lexsort((shingles, counts[_counters(shingles)]))[: int((1 - least) * len(shingles) + 1e-6) + 1]
+                rows.append((number, root, len(shingles), shingles[first].view(np.int64)))
+            yield pd.DataFrame(rows, columns=["id", "root", "size", "rarest"])
+
+    found = texts.select("id", "root", "text").mapInPandas(rarest, "id long, root long, size long, rarest array<long>")
+    places = written(found.select("id", "root", "size", F.posexplode("rarest").alias("place", "shingle")), "rare-shingles")
+    places = written(_where_classes_meet(places, ["shingle"]), "shared-shingles")
+    common = least / (1 + least)  # of both sizes together
+    short = places.filter(f"size - place >= {2 * common} * size - 1e-6").select("shingle", *(F.col(c).alias(f"short_{c}") for c in ("id", "root", "size", "place")))
+    return (
+        places.join(short, "shingle")
+        .filter("root != short_root and (short_size < size or short_size = size and short_id < id)")
+        .filter(f"least(size - place, short_size - short_place) >= {common} * (size + short_size) - 1e-6")
+        .select(F.greatest("id", "short_id").alias("a"), F.least("id", "short_id").alias("b")).distinct()
+    )
+
+
 def _verified(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     """The pairs whose aligned similarity is ``least`` or more."""
 
@@ -193,6 +258,8 @@ def duplicate_classes(docs: DataFrame, similarity: float = 0.8, id_column: str =
     In each bucket of equal sketch values all texts are compared with one of
     them, so very large groups cost no more than their number. Further
     ``rounds`` compare the classes that still meet in a bucket with another.
+    Texts of buckets where classes meet even then are compared with all those
+    of other classes that their rarest shingles allow to be similar enough.
     """
     ship_package(docs.sparkSession)
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")).filter("id is not null")
@@ -213,6 +280,15 @@ def duplicate_classes(docs: DataFrame, similarity: float = 0.8, id_column: str =
             break
         links = new if links is None else links.unionByName(new)
         roots = connected_components(links)
+
+    members = bands.join(roots.withColumnRenamed("node", "id"), "id", "left").withColumn("root", F.coalesce("root", "id"))
+    # Two texts alone in a bucket have been compared.
+    apart = written(_where_classes_meet(written(members, "members"), ["band", "value"], more_than=2).select("id", "root").distinct(), "apart")
+    if not apart.isEmpty():
+        pairs = written(_rare_candidates(involved.join(apart.hint("merge"), "id"), similarity), "pairs")
+        new = written(_verified(pairs, involved, similarity), "links")
+        if not new.isEmpty():
+            roots = connected_components(links.unionByName(new))
     return (
         signatures.select("id", "copy").join(firsts, "copy").join(roots.withColumnRenamed("node", "first"), "first", "left")
         .select(F.col("id").alias(id_column), F.coalesce("root", "first").alias("class_id"))

@@ -77,6 +77,17 @@ def test_classes_match_a_comparison_of_all_pairs(spark):
     assert duplicate_classes(df.limit(0)).count() == 0
 
 
+def test_pairs_among_many_texts_on_one_template_are_found(spark):
+    random.seed(8)
+    fresh = lambda n: [f"w{random.randrange(10**9)}" for _ in range(n)]
+    template, rows = fresh(300), []
+    for pair in range(300):
+        both = fresh(16)
+        rows += [(2 * pair + k, " ".join(template + both + fresh(33))) for k in range(2)]
+    df = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    assert {r["doc_id"]: r["class_id"] for r in duplicate_classes(df).collect()} == {i: i - i % 2 for i in range(600)}
+
+
 def test_alignment_heeds_order():
     words = _Hasher().words(" ".join(f"w{i}" for i in range(200)))
     a = labelled_shingles(words)
