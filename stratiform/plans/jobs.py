@@ -31,7 +31,7 @@ from stratiform.plans import audit, loads, quality, replay, transforms
 from stratiform.plans.layers import LayerStore
 from stratiform.session import new_work_folder
 from stratiform.sources import api, export, landing, staging, topic
-from stratiform.sources.tables import read_table
+from stratiform.sources.tables import read_table, stream_table
 from stratiform.streaming import drain as _drain
 from stratiform.streaming import produce as _produce
 
@@ -349,7 +349,7 @@ def auto_ingest_landing(spark, folder):
     from stratiform.streaming.ingest import auto_ingest
 
     store = _store(spark, folder, "auto-ingest", restore=("load_log",))
-    files = spark.readStream.schema(schemas.LANDED_OBJECT).option("pathGlobFilter", "landed_objects.parquet").parquet(folder)
+    files = stream_table(spark, folder, "landed_objects", schemas.LANDED_OBJECT)
     auto_ingest(store, files, f"{store.root}/checkpoint")
     return store.scan("staging").select("raw", "file_name")
 
@@ -375,11 +375,7 @@ def load_history(spark, folder):
 
 def recorded_topic_stream(spark: SparkSession, folder: str, table: str = "profile_messages") -> DataFrame:
     """The recorded topic ``<folder>/<table>.parquet`` read as a stream."""
-    return (
-        spark.readStream.schema(schemas.TOPIC_MESSAGE)
-        .option("pathGlobFilter", f"{table}.parquet")
-        .parquet(folder)
-    )
+    return stream_table(spark, folder, table, schemas.TOPIC_MESSAGE)
 
 
 def _run_drain(spark, messages, root) -> _drain.Drain:

@@ -7,11 +7,13 @@ import os
 import pytest
 
 from stratiform import schemas
+from stratiform.plans import jobs
 from stratiform.plans.layers import LayerStore
 from stratiform.sources import landing
 from stratiform.sources.api import with_transport
 from stratiform.sources.topic import FileTopic
 from stratiform.streaming import drain, ingest, produce
+from tests.conftest import data_folder
 
 T0 = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
 
@@ -202,3 +204,21 @@ def test_auto_ingest_can_carry_files_on_to_gold(spark, scratch):
     assert gold == [(1, "00000"), (2, "00001"), (3, "00002")]
     from stratiform.sources import export
     assert export.read_export(spark, f"{scratch}/export").count() == 3
+
+
+def streamed_rows(messages):
+    counts = []
+    query = messages.writeStream.foreachBatch(lambda batch, _: counts.append(batch.count())).trigger(availableNow=True).start()
+    query.awaitTermination()
+    return sum(counts)
+
+
+def test_streams_read_tables_of_one_file_and_of_many(spark, scratch):
+    given = data_folder("sf0.001")
+    for name, parts in (("landed_objects", 3), ("profile_messages", 3), ("load_log", 1)):
+        spark.read.parquet(f"{given}/{name}.parquet").repartition(parts).write.parquet(f"{scratch}/{name}.parquet")
+    rows = lambda df: sorted(map(str, df.collect()))
+    staged = rows(jobs.auto_ingest_landing(spark, given))
+    assert staged and rows(jobs.auto_ingest_landing(spark, scratch)) == staged
+    count = lambda folder: streamed_rows(jobs.recorded_topic_stream(spark, folder))
+    assert count(given) == count(scratch) == spark.read.parquet(f"{given}/profile_messages.parquet").count()
