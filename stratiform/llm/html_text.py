@@ -7,6 +7,10 @@ Each remaining line has a ratio of text to tags. Smoothed with a Gaussian, the
 ratios rise above a threshold where the content is. The content region, whose
 lines are the text, is the article element that holds nearly all of it, or
 else the innermost element around several lines that does.
+
+Names that sites give their elements can mislead, and some sites put the whole
+page into a form. So an element left out for its name, or a form, stays if the
+article turns out to be in it.
 """
 
 from __future__ import annotations
@@ -31,21 +35,27 @@ INLINE = frozenset(
 )
 # Elements that hold no article text.
 LEFT_OUT = frozenset(
-    "aside audio button canvas dialog embed footer form head iframe input map menu nav noscript object script select style svg"
+    "aside audio button canvas dialog embed footer head iframe input map menu nav noscript object script select style svg"
     " template textarea title video".split()
 )
-# Words in class, id and role that mark an element as one of those.
+# Words of which one at least makes up a class, id or role that marks an element as one of those.
 MARKED = frozenset(
     "ad ads advert advertisement adverts advertising banner breadcrumb breadcrumbs comment comments complementary consent contentinfo"
     " cookie cookies disqus footer header masthead menu modal nav navbar navigation newsletter notice notices popup promo related"
     " search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+# Words that such a name may have besides: cookie-bar and site-footer are marks, has-sidebar and entry-header are not.
+BESIDES = frozenset(
+    "area bar block bottom box buttons container form global icons inner left links list main media posts primary right secondary"
+    " section site slot stories thread top unit widgets wrap wrapper".split()
+)
 # Elements that are never left out for such a word: the page, and the article itself.
 KEPT = frozenset("html body main article".split())
 # Start tags that end an open element of the same kind, whose end tag may be missing.
 _CLOSES = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 _UNFINISHED = re.compile(r"<[a-zA-Z/!?]")
 _WORDS = re.compile(r"[a-z]+")
+_HUMP = re.compile(r"(?<=[a-z])(?=[A-Z])")
 # Share of the text above the threshold that the content region holds at least.
 REGION_SHARE = 0.9
 
@@ -57,6 +67,9 @@ class PageLines(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.lines: list[tuple[str, int, tuple[int, ...]]] = []
         self.articles: set[int] = set()
+        self.headlines: list[tuple[int, ...]] = []  # each h1 and the open elements around it
+        self.mains: list[tuple[int, ...]] = []  # the same for main elements
+        self.doubtful: set[int] = set()  # left out unless the article is in them
         self._open: list[tuple[str, int]] = []
         self._made = 0
         self._hidden = 0  # open elements from the outermost one that is left out
@@ -84,8 +97,17 @@ class PageLines(HTMLParser):
         self._open.append((tag, self._made))
         if tag in ("article", "main"):
             self.articles.add(self._made)
-        if self._hidden or self._left_out(tag, dict(attrs)):
+        values = dict(attrs)
+        marked = tag == "form" or tag not in KEPT and self._marked(values)
+        if self._hidden or self._left_out(tag, values) or marked and tag in INLINE:
             self._hidden += 1
+            return
+        if marked:
+            self.doubtful.add(self._made)
+        if tag == "main":
+            self.mains.append(tuple(n for _, n in self._open))
+        if tag == "h1":
+            self.headlines.append(tuple(n for _, n in self._open))
 
     def handle_endtag(self, tag: str) -> None:
         self._tags += 1
@@ -109,10 +131,18 @@ class PageLines(HTMLParser):
             return False
         if tag in LEFT_OUT or "hidden" in attrs or attrs.get("aria-hidden") == "true":
             return True
-        if tag == "header" and not any(name == "article" for name, _ in self._open[:-1]):
-            return True
-        marks = " ".join(attrs.get(name) or "" for name in ("class", "id", "role"))
-        return bool(marks) and not MARKED.isdisjoint(_WORDS.findall(marks.lower()))
+        return tag == "header" and not self._in_article()
+
+    def _in_article(self) -> bool:
+        return any(name == "article" for name, _ in self._open[:-1])
+
+    def _marked(self, attrs: dict[str, str | None]) -> bool:
+        for name in " ".join(attrs.get(key) or "" for key in ("class", "id", "role")).split():
+            words = set(_WORDS.findall(_HUMP.sub(" ", name).lower()))
+            marks = words & MARKED
+            if marks and words <= MARKED | BESIDES and not (marks == {"header"} and self._in_article()):
+                return True
+        return False
 
     def _close(self, at: int) -> None:
         if any(name not in INLINE for name, _ in self._open[at:]):
@@ -128,6 +158,42 @@ class PageLines(HTMLParser):
         self._text = []
 
 
+    def kept_lines(self) -> list[tuple[str, int, tuple[int, ...]]]:
+        """The lines outside doubtful elements, and those in doubtful elements that hold the article.
+
+        The article is the main element or an article element with a headline.
+        On pages without one, a doubtful element holds it if it has a headline
+        and more text than there is outside of doubtful elements. If none has,
+        it is the largest, unless a headline and enough text are outside.
+        """
+        if not self.doubtful:
+            return self.lines
+        declared = self.mains + [around for around in self.headlines if not self.articles.isdisjoint(around)]
+        if declared:
+            holds = {element for around in declared for element in self.doubtful.intersection(around) if element < max(self.articles.intersection(around))}
+        else:
+            size, outside = dict.fromkeys(self.doubtful, 0), 0
+            for text, _, around in self.lines:
+                elements = self.doubtful.intersection(around)
+                outside += 0 if elements else len(text)
+                for element in elements:
+                    size[element] += len(text)
+            most = max(size.values())
+            titled = self.doubtful.intersection(element for around in self.headlines for element in around)
+            holds = {element for element in titled if size[element] > max(outside, most / 10)}
+            if not holds:
+                title_outside = any(self.doubtful.isdisjoint(around) for around in self.headlines)
+                holds = {element for element, n in size.items() if n > max(outside * (10 if title_outside else 1), most / 2)}
+        dropped = self.doubtful - holds
+        lines, tags = [], 0
+        for text, more, around in self.lines:
+            tags += more
+            if dropped.isdisjoint(around):
+                lines.append((text, tags, around))
+                tags = 0
+        return lines
+
+
 def smooth(values: list[float], sigma: float) -> list[float]:
     """Gaussian smoothing; beyond the ends the weights are those of the values there are."""
     reach = math.ceil(3 * sigma)
@@ -144,7 +210,7 @@ def main_text(html: str | None, sigma: float = 1.0) -> str:
     page = PageLines()
     page.feed(html or "")
     page.close()
-    lines = page.lines
+    lines = page.kept_lines()
     if not lines:
         return ""
     ratios = smooth([len(text) / max(1, tags) for text, tags, _ in lines], sigma)

@@ -88,6 +88,16 @@ def test_main_text_is_the_article():
     assert main_text(plain) == main_text(PAGE)
 
 
+def test_names_of_wrappers_do_not_hide_the_article():
+    want = main_text(PAGE)
+    for wrapper in ('div class="content has-sidebar"', 'div id="page" class="no-comments"', 'div class="widget"', "form"):
+        around = PAGE.replace("<article>", f"<{wrapper}><article>").replace("</article>", f"</article></{wrapper.split()[0]}>")
+        assert main_text(around) == want
+        assert main_text(around.replace("article>", "section>")) == want
+    for name in ("entry-header", "header"):
+        assert main_text(PAGE.replace("<h1>", f'<header class="{name}"><h1>').replace("</h1>", "</h1></header>")) == want
+
+
 def test_odd_pages(spark):
     df = spark.createDataFrame([(1, None), (2, ""), (3, "no tags &lt;here&gt;"), (4, "<p>open <!-- x --><b"), (5, PAGE), (5, PAGE), (6, "<div>" * 3_000 + "deep")], "page_id int, html string")
     got = extract_text(df.withColumn("text", F.lit(1)))
