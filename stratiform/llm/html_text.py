@@ -6,7 +6,7 @@ footers, sidebars, notices, adverts, forms, scripts, styles, reader comments.
 Each remaining line has a ratio of text to tags. Smoothed with a Gaussian, the
 ratios rise above a threshold where the content is. The content region, whose
 lines are the text, is the article element that holds nearly all of it, or
-else the innermost element around several lines that does.
+else the innermost element around several lines that holds all of it.
 
 Names that sites give their elements can mislead, and some sites put the whole
 page into a form. So an element left out for its name, or a form, stays if the
@@ -56,7 +56,7 @@ _CLOSES = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr
 _UNFINISHED = re.compile(r"<[a-zA-Z/!?]")
 _WORDS = re.compile(r"[a-z]+")
 _HUMP = re.compile(r"(?<=[a-z])(?=[A-Z])")
-# Share of the text above the threshold that the content region holds at least.
+# Share of the text above the threshold that an article element holds at least if it is the content region.
 REGION_SHARE = 0.9
 
 
@@ -223,10 +223,9 @@ def main_text(html: str | None, sigma: float = 1.0) -> str:
             content += len(text)
             for element in around:
                 held[element] = held.get(element, 0) + len(text)
-    enough = [element for element, size in held.items() if size >= REGION_SHARE * content]
+    articles = [element for element in page.articles.intersection(held) if held[element] >= REGION_SHARE * content]
     outer = {element for _, _, around in lines for element in around[:-1]}
-    articles = page.articles.intersection(enough)
-    region = min(articles) if articles else max(outer.intersection(enough), default=0)
+    region = min(articles) if articles else max((element for element in outer.intersection(held) if held[element] == content), default=0)
     return "\n".join(text for text, _, around in lines if not region or region in around)
 
 

@@ -98,6 +98,15 @@ def test_names_of_wrappers_do_not_hide_the_article():
         assert main_text(PAGE.replace("<h1>", f'<header class="{name}"><h1>').replace("</h1>", "</h1></header>")) == want
 
 
+def test_articles_of_plain_blocks_are_whole():
+    paragraphs = [f"Paragraph {i} has a dozen words or so, as those of articles often do." for i in range(50)]
+    body = "".join(f"<p>{p}</p>" for p in paragraphs)
+    page = f'<body><div class="top-links"><a href=/>Home</a></div><div><h1>Title</h1><p>Lead</p><div class="body">{body}</div></div></body>'
+    assert main_text(page).endswith("\n".join(["Title", "Lead", *paragraphs]))
+    sections = f"<div><div>{body}</div><div><p>{paragraphs[0]}</p><p>{paragraphs[1]}</p></div></div>"
+    assert main_text(sections).split("\n") == [*paragraphs, *paragraphs[:2]]
+
+
 def test_odd_pages(spark):
     df = spark.createDataFrame([(1, None), (2, ""), (3, "no tags &lt;here&gt;"), (4, "<p>open <!-- x --><b"), (5, PAGE), (5, PAGE), (6, "<div>" * 3_000 + "deep")], "page_id int, html string")
     got = extract_text(df.withColumn("text", F.lit(1)))
