@@ -9,13 +9,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stratiform.llm import jobs
 from stratiform.llm.decontamination import find_contained
 from stratiform.llm.language import UNDETERMINED, identify_languages, learn_languages
-from stratiform.llm.mixing import mix_sources
+from stratiform.llm.mixing import mix_sources, word_count
 from stratiform.llm.near_duplicates import duplicate_classes
 from stratiform.llm.sharding import assign_shards
 from stratiform.llm.storage import written
@@ -30,9 +30,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each class of near-duplicates, that with the smallest id."""
+    """One document of each class of near-duplicates, that with the smallest id, and one of several equal rows."""
     copies = duplicate_classes(docs, jobs.SIMILARITY).filter("doc_id != class_id").select("doc_id")
-    return docs.join(copies.hint("merge"), "doc_id", "left_anti").select(docs.columns)  # too many for a broadcast
+    return docs.join(copies.hint("merge"), "doc_id", "left_anti").select(docs.columns).distinct()  # too many for a broadcast
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -43,10 +43,14 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents as often as the mix takes them; some sources give each twice, others only a part."""
-    mix = mix_sources(docs, jobs.SOURCE_WEIGHTS, jobs.MIX_SHARE, jobs.MOST_REPEATS).filter("taken > 0")
-    times = written(mix.select("doc_id", (F.col("taken") / F.col("size")).cast("int").alias("__times")), "mix")
-    repeated = docs.join(times.hint("merge"), "doc_id").withColumn("__time", F.explode(F.sequence(F.lit(1), "__times")))
-    return repeated.select(docs.columns)
+    # Ids can be null or repeated. To the mix, rows of one id, source and size are alike: each takes one of their counts.
+    named = docs.withColumn("__id", F.struct("doc_id", "source"))
+    mix = mix_sources(named, jobs.SOURCE_WEIGHTS, jobs.MIX_SHARE, jobs.MOST_REPEATS, id_column="__id").filter("size > 0")
+    times = mix.groupBy(F.struct("__id", "size").alias("__key")).agg(F.collect_list((F.col("taken") / F.col("size")).cast("int")).alias("__times"))
+    keyed = named.withColumn("__key", F.struct("__id", word_count(F.col("text")).alias("size")))
+    row = F.row_number().over(Window.partitionBy("__key").orderBy("__key"))
+    counted = keyed.join(written(times, "mix").hint("merge"), "__key").withColumn("__row", row).withColumn("__take", F.expr("__times[__row - 1]"))
+    return counted.filter("__take > 0").withColumn("__time", F.explode(F.sequence(F.lit(1), "__take"))).select(docs.columns)
 
 
 def deal_to_shards(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
