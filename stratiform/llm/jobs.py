@@ -8,12 +8,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stratiform.llm.collocations import find_collocations
 from stratiform.llm.decontamination import find_contained
+from stratiform.llm.fill_in_middle import rearrange, restored
 from stratiform.llm.html_text import extract_text
 from stratiform.llm.language import identify_languages, learn_languages
 from stratiform.llm.mixing import mix_sources
 from stratiform.llm.near_duplicates import duplicate_classes
 from stratiform.llm.neighbours import nearest_neighbours
+from stratiform.llm.secrets import find_secrets, learn_strings, ordinary_strings, random_strings, span_list
 from stratiform.llm.sharding import assign_shards
 from stratiform.llm.token_counts import count_tokens
 from stratiform.llm.warc import archive_pages
@@ -23,6 +26,10 @@ SHARDS = [f"shard-{i:03d}" for i in range(64)]
 # Weights that the sources, in order of their names, use in turn; words of the mix for each word there is; most uses of a document.
 SOURCE_WEIGHTS, MIX_SHARE, MOST_REPEATS = [5, 2, 1], 1.5, 2
 SIMILARITY = CONTAINMENT = 0.8
+# Labelled strings that secrets are learnt from: random ones, and the words of about so many documents.
+RANDOM_STRINGS, ORDINARY_DOCUMENTS = 20_000, 1_000
+# From it and a document's id follow where its middle lies and which form it takes.
+REARRANGING_SEED = 7
 
 
 def held_out(doc_id: Column) -> Column:
@@ -77,3 +84,35 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page."""
     pages = extract_text(read_table(spark, folder, "pages"))
     return pages.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Passwords, keys and other random strings in every document.
+
+    The digest covers the kinds that a pattern alone defines; the list of spans has all.
+    """
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    share = ORDINARY_DOCUMENTS / max(1, docs.count())
+    sample = docs.filter(F.pmod(F.xxhash64("doc_id"), F.lit(2**40)) < int(share * 2**40))
+    scores = learn_strings(ordinary_strings(sample).unionByName(random_strings(spark, RANDOM_STRINGS)))
+    found = find_secrets(docs, scores)
+    count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    patterned = F.filter("secrets", lambda s: s["kind"] != "random")
+    return found.select(
+        "doc_id", *map(count, ("assign", "access", "hex", "random")),
+        F.sha2(span_list(patterned), 256).alias("base_sha256"), span_list(F.col("secrets")).alias("spans"),
+    )
+
+
+def rearranged_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its middle last, as digests of what it becomes and of what that is turned back into."""
+    docs = rearrange(read_table(spark, folder, "documents").select("doc_id", "text"), REARRANGING_SEED)
+    return docs.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"), F.sha2(restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def document_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The strongest phrases of each language in all documents."""
+    return find_collocations(read_table(spark, folder, "documents"))
