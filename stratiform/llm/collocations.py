@@ -1,19 +1,22 @@
 """Phrases whose words occur together far more often than apart.
 
 Every word of a text starts a suffix: the word and the three after it, as far
-as punctuation allows. Suffixes are dealt out by their leading words, so that
-each task gets one range of them in order. There a three-way quicksort looks
-at one word after another: suffixes that agree with the pivot are a phrase,
-their number is its count, and they are sorted on by their next word. Parts
-with too few suffixes are given up at once.
-
-Only phrases that reach over the border of a range are counted in several
-tasks. They all start the first or last suffix of a range, whose counts are
-handed on however small they are.
+as punctuation allows. Suffixes are dealt out by their leading words, each
+task getting all between two borders. There a three-way quicksort looks at one
+word after another: suffixes that agree with the pivot are a phrase, their
+number is its count, and they are sorted on by their next word. Parts with too
+few suffixes are given up at once.
+
+Borders come from a sample of the texts. They set how much each task gets, not
+what is found: only phrases that reach over a border are counted in several
+tasks, and those all start the first or last suffix of a task, whose counts
+are handed on however small they are. So a single word, or even a phrase, may
+begin most suffixes.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,11 +26,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratiform.llm.storage import written
+from stratiform.session import ship_package
 
 LONGEST = 4
 UNKNOWN = "und"
-# Text that is split into words at a time, and suffixes that a task sorts.
-BLOCK_BYTES, TASK_ROWS = 16_000_000, 1_000_000
+# Text that is split into words at a time, and suffixes that a task sorts, at about 200 bytes of memory each.
+BLOCK_BYTES, TASK_ROWS = 8_000_000, 1_000_000
+# Texts that borders are drawn from, and the share of their suffixes that is looked at.
+SAMPLED_TEXTS, SAMPLED_SHARE = 2_000, 0.02
 # Scores are the share of the parts' occurrences that the phrase has, twice over, in millionths.
 SCALE = 2_000_000
 
@@ -57,29 +63,57 @@ def _words(texts: pa.LargeBinaryArray) -> tuple[pa.DictionaryArray, np.ndarray]:
     return words.dictionary_encode(), pieces
 
 
-def _groups(columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each distinct row its first place and its number, ``columns`` holding non-negative 32-bit numbers."""
-    halves = [columns[:, 0] << 32 | columns[:, 1], columns[:, 2] << 32 | columns[:, 3]]
-    order = np.lexsort(halves)
-    new = np.append(True, np.any([half[order][1:] != half[order][:-1] for half in halves], axis=0))
-    first = np.flatnonzero(new)
-    return order[first], np.diff(np.append(first, len(order)))
+def _ranks(words: pa.DictionaryArray) -> tuple[pa.LargeBinaryArray, np.ndarray]:
+    """The different words in order, and each word's place among them, counted from 1."""
+    order = pc.sort_indices(words.dictionary).to_numpy()
+    places = np.empty(len(order), np.int64)
+    places[order] = np.arange(1, len(order) + 1)
+    return words.dictionary.take(pa.array(order)), places[words.indices.to_numpy()]
+
 
+def _suffixes(texts: pa.LargeBinaryArray) -> tuple[pa.LargeBinaryArray, np.ndarray, np.ndarray]:
+    """The different words of some texts in order, their different suffixes in order, and how often each occurs.
 
-def _suffixes(texts: pa.LargeBinaryArray) -> tuple[pa.Array, np.ndarray]:
-    """The different suffixes of some texts, a blank after each word, and how often each occurs."""
+    A suffix is a row of places of words, from 1, with 0 after its end.
+    """
     words, pieces = _words(texts)
-    if not len(words):
-        return pa.array([], pa.large_binary()), np.zeros(0, np.int64)
-    numbers = words.indices.to_numpy().astype(np.int64) + 1  # 0 stands for no word
-    following = np.zeros((len(numbers), LONGEST), np.int64)
+    dictionary, places = _ranks(words)
+    following = np.zeros((len(places), LONGEST), np.int64)
     for k in range(LONGEST):
         same = pieces[k:] == pieces[: len(pieces) - k]
-        following[: len(same), k] = np.where(same, numbers[k:], 0)
-    first, counts = _groups(following)
-    spelled = pa.concat_arrays([pa.array([b""], pa.large_binary()), pc.binary_join_element_wise(words.dictionary, pa.scalar(b"", pa.large_binary()), pa.scalar(b" ", pa.large_binary()))])
-    parts = [spelled.take(pa.array(following[first, k])) for k in range(LONGEST)]
-    return pc.binary_join_element_wise(*parts, pa.scalar(b"", pa.large_binary())), counts
+        following[: len(same), k] = np.where(same, places[k:], 0)
+    high, low = following[:, 0] << 32 | following[:, 1], following[:, 2] << 32 | following[:, 3]
+    order = np.lexsort([low, high])
+    new = np.ones(len(order), bool)
+    new[1:] = (high[order][1:] != high[order][:-1]) | (low[order][1:] != low[order][:-1])
+    first = np.flatnonzero(new)
+    return dictionary, following[order[first]], np.diff(np.append(first, len(order)))
+
+
+def _spelled(dictionary: pa.LargeBinaryArray, suffixes: np.ndarray) -> pa.LargeBinaryArray:
+    """Suffixes as text: a blank before each word, a line end after the last."""
+    empty, blank, end = (pa.scalar(x, pa.large_binary()) for x in (b"", b" ", b"\n"))
+    words = pa.concat_arrays([pa.array([b""], pa.large_binary()), pc.binary_join_element_wise(blank, dictionary, empty)])
+    return pc.binary_join_element_wise(*[words.take(pa.array(suffixes[:, k])) for k in range(LONGEST)], end, empty)
+
+
+def _border_places(borders: list[list[bytes]], dictionary: pa.LargeBinaryArray, suffixes: np.ndarray) -> np.ndarray:
+    """For each border, words in order, how many of the suffixes come before it."""
+    words = dictionary.to_pylist()
+    high, low = (suffixes[:, k] << 33 | suffixes[:, k + 1] << 1 for k in (0, 2))
+    places = []
+    for border in borders:
+        coded = [0] * LONGEST
+        for k, word in enumerate(border):
+            at = bisect_left(words, word)
+            known = at < len(words) and words[at] == word
+            coded[k] = 2 * at + 1 + known  # words that aren't here lie between those that are
+            if not known:
+                break
+        first = coded[0] << 32 | coded[1]
+        start, end = np.searchsorted(high, first), np.searchsorted(high, first, side="right")
+        places.append(int(start + np.searchsorted(low[start:end], coded[2] << 32 | coded[3])))
+    return np.array(places, np.int64)
 
 
 def _blocks(texts: pa.LargeBinaryArray) -> Iterator[pa.LargeBinaryArray]:
@@ -102,13 +136,73 @@ def _blocks(texts: pa.LargeBinaryArray) -> Iterator[pa.LargeBinaryArray]:
         at += max(1, taken)
 
 
-def _count_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.LargeBinaryArray]]:
     for batch in batches:
         table = pa.Table.from_batches([batch])
         for lang in pc.unique(batch["lang"]).to_pylist():
             for texts in _blocks(table.filter(pc.equal(table["lang"], lang))["text"].combine_chunks().cast(pa.large_binary())):
-                suffixes, counts = _suffixes(texts)
-                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(suffixes), pa.string()), suffixes.cast(pa.string()), pa.array(counts)], ["lang", "suffix", "n"])
+                yield lang, texts
+
+
+def _borders(texts: DataFrame) -> list[tuple[str, list[bytes]]]:
+    """Borders, each a language and words, between which about TASK_ROWS suffixes lie."""
+
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        random = np.random.default_rng(0)
+        for lang, block in _by_language(batches):
+            dictionary, suffixes, _ = _suffixes(block)
+            drawn = _spelled(dictionary, suffixes[random.random(len(suffixes)) < SAMPLED_SHARE])
+            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(drawn), pa.string()), drawn.cast(pa.binary())], ["lang", "suffix"])
+
+    part = min(1.0, SAMPLED_TEXTS / max(1, texts.count()))
+    found = texts.sample(part, seed=0).mapInArrow(draw, "lang string, suffix binary").toArrow().to_pydict()
+    sample = sorted((lang.encode(), suffix[1:-1].split(b" ")) for lang, suffix in zip(found["lang"], found["suffix"], strict=True))
+    tasks = int(len(sample) / (SAMPLED_SHARE * part * TASK_ROWS)) + 1
+    return [(lang.decode(), words) for lang, words in (sample[len(sample) * i // tasks] for i in range(1, tasks))]
+
+
+_DEALT = pa.schema([
+    ("range", pa.int32()), ("lang", pa.string()), ("rows", pa.int64()), ("size", pa.int64()), ("words", pa.binary()), ("suffixes", pa.binary()), ("counts", pa.binary()),
+])
+
+
+def _lines(words: pa.LargeBinaryArray) -> bytes:
+    return b"".join(pc.binary_join_element_wise(words, pa.scalar(b"\n", pa.large_binary()), pa.scalar(b"", pa.large_binary())).to_pylist())
+
+
+def _renumbered(places: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The places other than 0 that occur, of ``words`` possible ones, and all places as numbers among them, from 1."""
+    if places.size < words // 8:
+        used = np.unique(places)
+        used = used[used > 0]
+        return used, np.where(places > 0, np.searchsorted(used, places) + 1, 0).astype(np.int32)
+    seen = np.zeros(words + 1, bool)
+    seen[places.ravel()] = True
+    seen[0] = False
+    return np.flatnonzero(seen), np.cumsum(seen, dtype=np.int32)[places]
+
+
+def _deal(batches: Iterator[pa.RecordBatch], borders: list[tuple[str, list[bytes]]]) -> Iterator[pa.RecordBatch]:
+    """All suffixes as a row for each block of texts and each range that it has some in.
+
+    The row has its words, and for each word of each suffix its number among them, from 1.
+    """
+    for lang, texts in _by_language(batches):
+        dictionary, suffixes, counts = _suffixes(texts)
+        if not len(suffixes):
+            continue
+        before = sum(other.encode() < lang.encode() for other, _ in borders)
+        cuts = [0, *_border_places([words for other, words in borders if other == lang], dictionary, suffixes).tolist(), len(suffixes)]
+        rows = []
+        for i, (start, end) in enumerate(zip(cuts, cuts[1:], strict=False)):
+            if start < end:
+                used, numbers = _renumbered(np.ascontiguousarray(suffixes[start:end].T), len(dictionary))  # by column, which compresses best
+                words = _lines(dictionary.take(pa.array(used - 1)))
+                rows.append({
+                    "range": before + i, "lang": lang, "rows": end - start, "size": len(words), "words": pa.compress(words, "zstd", asbytes=True),
+                    "suffixes": pa.compress(numbers, "zstd", asbytes=True), "counts": pa.compress(counts[start:end].astype(np.int64), "zstd", asbytes=True),
+                })
+        yield pa.RecordBatch.from_pylist(rows, _DEALT)
 
 
 def frequent_prefixes(rows: np.ndarray, counts: np.ndarray, least: int) -> Iterator[tuple[int, int, int]]:
@@ -117,57 +211,62 @@ def frequent_prefixes(rows: np.ndarray, counts: np.ndarray, least: int) -> Itera
     ``rows`` hold positive numbers, and 0 after their end. This is a multikey
     quicksort of pointers to the rows that gives up parts with smaller counts.
     """
-    waiting = [(np.arange(len(rows)), 0)]
+    waiting = [(np.arange(len(rows)), 0, int(counts.sum()))]
     while waiting:
-        part, depth = waiting.pop()
-        if counts[part].sum() < least:
-            continue
+        part, depth, total = waiting.pop()
         keys = rows[part, depth]
         pivot = keys[len(keys) // 2]
-        for other in (part[keys < pivot], part[keys > pivot]):
-            if len(other):
-                waiting.append((other, depth))
-        equal = part[keys == pivot]
-        count = int(counts[equal].sum())
+        equal, less = part[keys == pivot], part[keys < pivot]
+        count, before = int(counts[equal].sum()), int(counts[less].sum())
+        if before >= least:
+            waiting.append((less, depth, before))
+        if total - count - before >= least:
+            waiting.append((part[keys > pivot], depth, total - count - before))
         if pivot and count >= least:
             yield int(equal[0]), depth + 1, count
             if depth + 1 < rows.shape[1]:
-                waiting.append((equal, depth + 1))
-
-
-def _sort_range(suffixes: pa.Table, least: int) -> pa.RecordBatch:
-    """The counts of all frequent phrases in one range, and of those at its borders."""
-    suffixes = suffixes.combine_chunks()
-    spelled = suffixes["suffix"].combine_chunks().cast(pa.large_binary())
-    words, pieces = _words(spelled)
-    numbers = words.indices.to_numpy().astype(np.int64) + 1
-    lengths = np.bincount(np.unique(pieces, return_inverse=True)[1])
-    starts = np.cumsum(lengths) - lengths
-    langs = suffixes["lang"].combine_chunks().dictionary_encode()
-    rows = np.zeros((len(lengths), 1 + LONGEST), np.int32)
-    rows[:, 0] = langs.indices.to_numpy() + 1
-    for k in range(LONGEST):
-        long_enough = lengths > k
-        rows[long_enough, k + 1] = numbers[starts[long_enough] + k]
-    counts = suffixes["n"].to_numpy()
-
-    found = {(row, length): count for row, length, count in frequent_prefixes(rows, counts, least)}
-    whole = {tuple(rows[row, :length]) for row, length in found}
-    order = pc.sort_indices(suffixes, sort_keys=[("lang", "ascending"), ("suffix", "ascending")])
-    for row in (order[0].as_py(), order[-1].as_py()):
+                waiting.append((equal, depth + 1, count))
+
+
+def _at_ends(rows: np.ndarray) -> list[int]:
+    """The first and the last row in order."""
+    ends = []
+    for pick in (np.min, np.max):
+        left = np.arange(len(rows))
+        for column in rows.T:
+            left = left[column[left] == pick(column[left])]
+        ends.append(int(left[0]))
+    return ends
+
+
+def _sort_range(dealt: pa.Table, least: int) -> pa.Table:
+    """The counts of all frequent phrases in one range, and of those at its ends."""
+    parts = dealt.to_pylist()
+    lines = b"".join(pa.decompress(part["words"], part["size"], "zstd", asbytes=True) for part in parts)
+    dictionary, places = _ranks(_words(pa.array([lines], pa.large_binary()))[0])
+    langs = sorted({part["lang"] for part in parts}, key=str.encode)
+    blocks, taken = [], 0
+    for part in parts:
+        numbers = np.frombuffer(pa.decompress(part["suffixes"], 4 * LONGEST * part["rows"], "zstd"), np.int32)
+        words = np.append(0, places[taken : taken + numbers.max()])
+        taken += numbers.max()
+        blocks.append(np.column_stack([np.full(part["rows"], langs.index(part["lang"]) + 1), words[numbers].reshape(LONGEST, -1).T]).astype(np.int32))
+    rows = np.concatenate(blocks)
+    counts = np.concatenate([np.frombuffer(pa.decompress(part["counts"], 8 * part["rows"], "zstd"), np.int64) for part in parts])
+
+    found = {tuple(rows[row, :length].tolist()): count for row, length, count in frequent_prefixes(rows, counts, least)}
+    for row in _at_ends(rows):
+        same = np.ones(len(rows), bool)
         for length in range(1, 1 + np.count_nonzero(rows[row])):
-            phrase = rows[row, :length]
-            if tuple(phrase) not in whole:
-                whole.add(tuple(phrase))
-                found[row, length] = int(counts[(rows[:, :length] == phrase).all(axis=1)].sum())
-
-    dictionary = words.dictionary.to_pylist()
-    phrases = [b" ".join(dictionary[n - 1] for n in rows[row, 1:length]).decode() for row, length in found]
-    return pa.RecordBatch.from_arrays(
-        [suffixes["lang"].combine_chunks().take(pa.array([row for row, _ in found])), pa.array(phrases, pa.string()),
-         pa.array([length - 1 for _, length in found], pa.int32()), pa.array(list(found.values()), pa.int64())],
-        ["lang", "phrase", "words", "n"],
-    )
+            same &= rows[:, length - 1] == rows[row, length - 1]
+            found[tuple(rows[row, :length].tolist())] = int(counts[same].sum())
+    spelled = dictionary.to_pylist()
+    return pa.table({
+        "lang": pa.array([langs[phrase[0] - 1] for phrase in found], pa.string()),
+        "phrase": pa.array([b" ".join(spelled[n - 1] for n in phrase[1:]).decode() for phrase in found], pa.string()),
+        "words": pa.array([len(phrase) - 1 for phrase in found], pa.int32()),
+        "n": pa.array(list(found.values()), pa.int64()),
+    })
 
 
 def phrase_counts(docs: DataFrame, least: int, text_column: str = "text", lang_column: str = "lang") -> DataFrame:
@@ -176,16 +275,11 @@ def phrase_counts(docs: DataFrame, least: int, text_column: str = "text", lang_c
     Returns lang, phrase, words (its number of words) and n. The empty phrase
     has the number of all words.
     """
-    texts = docs.select(F.coalesce(F.col(lang_column), F.lit(UNKNOWN)).alias("lang"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
-    suffixes = written(texts.mapInArrow(_count_suffixes, "lang string, suffix string, n long"), "suffixes")
-    tasks = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), suffixes.count() // TASK_ROWS + 1)
-
-    def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = [batch for batch in batches if batch.num_rows]
-        if held:
-            yield _sort_range(pa.Table.from_batches(held), least)
-
-    counted = suffixes.repartitionByRange(tasks, "lang", "suffix").mapInArrow(sort, "lang string, phrase string, words int, n long")
+    ship_package(docs.sparkSession)
+    texts = docs.select(F.coalesce(F.col(lang_column).cast("string"), F.lit(UNKNOWN)).alias("lang"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
+    borders = _borders(texts)
+    dealt = texts.mapInArrow(lambda batches: _deal(batches, borders), "range int, lang string, rows long, size long, words binary, suffixes binary, counts binary")
+    counted = dealt.groupBy("range").applyInArrow(lambda table: _sort_range(table, least), "lang string, phrase string, words int, n long")
     return counted.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
 
 
