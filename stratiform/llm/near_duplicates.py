@@ -190,9 +190,9 @@ def _shingle_counts(texts: DataFrame) -> np.ndarray:
         used = np.flatnonzero(counts)
         yield pd.DataFrame({"counter": used, "n": counts[used]})
 
-    found = texts.select("text").mapInPandas(count, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toPandas()
+    found = texts.select("text").mapInPandas(count, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(2**COUNTER_BITS, np.int64)
-    counts[found["counter"].to_numpy(np.int64)] = found["n"]
+    counts[found["counter"].to_numpy()] = found["n"].to_numpy()
     return counts
 
 
