@@ -33,9 +33,12 @@ from stratiform.session import new_work_folder
 from stratiform.sources import api, export, landing, staging, topic
 from stratiform.sources.tables import read_table, stream_table
 from stratiform.streaming import drain as _drain
+from stratiform.streaming import fetch as _fetch
 from stratiform.streaming import produce as _produce
 
 RECENT_AS_OF = "2024-03-31T12:00:00Z"
+# API calls that one task makes, as long as there are not more tasks than the second number.
+CALLS_PER_TASK, MOST_CALLING_TASKS = 10_000, 10_000
 
 _LAYER_SOURCES = {
     "staging": "staged_docs",
@@ -72,8 +75,7 @@ def silver_cleanse(spark, folder):
 def silver_preview(spark, folder):
     """Bronze rows the silver load would add, cleansed, with '' id_name as a real NULL."""
     new = transforms.new_bronze_rows(_t(spark, folder, "bronze_details"), _t(spark, folder, "silver_details"))
-    preview = transforms.cleanse(new, id_name_sentinel=None, phone_name="phone_number")
-    return preview.select(*[c for c in preview.columns if c != "phone_number"], "phone_number")
+    return transforms.cleanse(new, id_name_sentinel=None, phone_name="phone_number")
 
 
 def short_ids(spark, folder):
@@ -403,11 +405,23 @@ def write_keyed_objects(spark, folder):
     return objects.select(username.alias("username"), "content")
 
 
+def fetch_profiles(spark, folder):
+    """Make every recorded API call anew, as a stream that can stop and resume, and log the outcome of each."""
+    root = new_work_folder(spark, "fetch")
+    ids = _t(spark, folder, "api_responses").agg(F.min("request_id").alias("first"), F.max("request_id").alias("last"), F.count("*").alias("calls")).head()
+    if not ids["calls"]:
+        return api.call_outcomes(_t(spark, folder, "api_responses"))
+    tasks = min(ids["calls"] // CALLS_PER_TASK + 1, MOST_CALLING_TASKS)
+    calls = _fetch.fetch_calls(spark, f"{folder.rstrip('/')}/api_responses.parquet", ids["first"], ids["last"], tasks, source="recorded_api")
+    _fetch.log_calls(calls, f"{root}/calls", f"{root}/checkpoint")
+    return spark.read.parquet(f"{root}/calls")
+
+
 def produce_profiles(spark, folder):
     """Publish every successful response's flat profile to a topic and read the topic back."""
     root = new_work_folder(spark, "produce")
     published = topic.FileTopic(spark, f"{root}/topic", new=True)
-    stream = _produce.recorded_responses_stream(spark, folder, "api_responses.parquet")
+    stream = stream_table(spark, folder, "api_responses", schemas.API_RESPONSES)
     _produce.produce(stream, published, f"{root}/checkpoint")
     messages = published.read()
     return messages.select(
@@ -439,7 +453,7 @@ def api_to_gold(spark, folder):
     store = _store(spark, folder, "api-to-gold")
     published = topic.FileTopic(spark, f"{store.root}/topic", new=True)
     _produce.produce(
-        _produce.recorded_responses_stream(spark, folder, "api_responses.parquet"),
+        stream_table(spark, folder, "api_responses", schemas.API_RESPONSES),
         published,
         f"{store.root}/produce-checkpoint",
     )

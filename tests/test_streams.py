@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 import os
+import uuid
 
 import pytest
 
@@ -12,7 +13,7 @@ from stratiform.plans.layers import LayerStore
 from stratiform.sources import landing
 from stratiform.sources.api import with_transport
 from stratiform.sources.topic import FileTopic
-from stratiform.streaming import drain, ingest, produce
+from stratiform.streaming import drain, fetch, ingest, produce
 from tests.conftest import data_folder
 
 T0 = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
@@ -126,7 +127,7 @@ def test_publish_then_drain_from_recorded_responses(spark, scratch):
 
 def test_api_source_spreads_calls_over_partitions(spark):
     calls = json.dumps({"results": [{"login": {"uuid": "u", "username": "n"}}]})
-    source = with_transport(lambda url: (200, calls))
+    source = with_transport(lambda url, ids: ((i, 200, calls) for i in ids))
     spark.dataSource.register(source)
     from stratiform.session import ship_package
 
@@ -150,7 +151,7 @@ def test_drain_reports_messages_handled(spark, scratch):
 
 def test_api_stream_is_bounded_and_paced(spark, scratch):
     body = json.dumps({"results": [{"login": {"uuid": "u", "username": "n"}}]})
-    source = with_transport(lambda url: (200, body))
+    source = with_transport(lambda url, ids: ((i, 200, body) for i in ids))
     spark.dataSource.register(source)
     from stratiform.session import ship_package
 
@@ -159,6 +160,7 @@ def test_api_stream_is_bounded_and_paced(spark, scratch):
         spark.readStream.format("profile_api")
         .option("requestsPerBatch", 2)
         .option("maxRequests", 5)
+        .option("progress", f"{scratch}/progress")
         .load()
     )
     topic = FileTopic(spark, f"{scratch}/topic").create()
@@ -222,3 +224,37 @@ def test_streams_read_tables_of_one_file_and_of_many(spark, scratch):
     assert staged and rows(jobs.auto_ingest_landing(spark, scratch)) == staged
     count = lambda folder: streamed_rows(jobs.recorded_topic_stream(spark, folder))
     assert count(given) == count(scratch) == spark.read.parquet(f"{given}/profile_messages.parquet").count()
+
+
+def test_fetching_goes_on_where_it_stopped(spark, scratch):
+    # Made-up responses; each call leaves a file, so that repeated calls show.
+    bodies = ['{"results": [{"login": {"uuid": "u1"}}]}', '{"results": []}', '{"results": [{}]}', '{"results": [null]}', "<html>", None, '{"results": [{"login": {}}]}']
+
+    def transport(url, ids):
+        for i in ids:
+            open(f"{url}/{i}-{uuid.uuid4().hex}", "w").close()
+            yield i, 503 if i % 10 == 0 else 200, bodies[i % len(bodies)]
+
+    spark.dataSource.register(type("Counted", (with_transport(transport),), {"name": classmethod(lambda cls: "counted_calls")}))
+    calls = os.path.join(scratch, "calls")
+    os.mkdir(calls)
+    log, checkpoint = f"{scratch}/log", f"{scratch}/checkpoint"
+    # One batch a run: they end at 4, 4 again, 11 and 57.
+    for last, per_batch in ((9, 4), (4, None), (30, 7), (57, None)):
+        fetch.log_calls(fetch.fetch_calls(spark, calls, 1, last, 3, "counted_calls", per_batch, f"{scratch}/progress"), log, checkpoint)
+    rows = spark.read.parquet(log).collect()
+    assert sorted(r["request_id"] for r in rows) == list(range(1, 58))
+    assert sorted(int(name.split("-")[0]) for name in os.listdir(calls)) == list(range(1, 58))
+    for r in rows:
+        i = r["request_id"]
+        want = ("failed", None) if i % 10 == 0 else (("profile", "u1"), *[("empty", None)] * 5, ("profile", None))[i % 7]
+        assert (r["outcome"], r["profile_id"]) == want
+
+
+def test_messages_come_from_tables_of_many_files_too(spark, scratch):
+    table = spark.read.parquet(data_folder("odd") + "/api_responses.parquet")
+    table.repartition(5).write.parquet(f"{scratch}/api_responses.parquet")
+    many, one = (sorted(r["value"] for r in jobs.produce_profiles(spark, folder).collect()) for folder in (scratch, data_folder("odd")))
+    assert many == one and one
+    many, one = (jobs.fetch_profiles(spark, folder) for folder in (scratch, data_folder("odd")))
+    assert many.exceptAll(one).isEmpty() and many.count() == one.count() == table.count()
