@@ -3,6 +3,7 @@
 from stratiform.operators.anti_join import not_in, present_in
 from stratiform.operators.latest import latest_per_key
 from stratiform.operators.numbering import high_water_mark, number_rows, total_order
+from stratiform.operators.versions import value_versions
 
 __all__ = [
     "high_water_mark",
@@ -11,4 +12,5 @@ __all__ = [
     "number_rows",
     "present_in",
     "total_order",
+    "value_versions",
 ]

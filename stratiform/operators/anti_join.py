@@ -12,6 +12,10 @@ plain ``left_anti`` join (sort-merge or shuffled hash, chosen by Catalyst and
 turned into a broadcast by adaptive execution only when the target proves
 small at run time) and applies the null rules with two counts over the
 target, carried as a single broadcast row.
+
+A small load into a large target goes the other way round: the load's few keys
+are broadcast to the target, which is read where it lies, and only the keys
+found there come back.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -23,6 +27,9 @@ _SALT = "__salt"
 _ROWS = "__target_rows"
 _KEYS = "__target_keys"
 
+# A load of so many rows has its keys broadcast to a target of ten times as many rows or more.
+FEW_ROWS = 1_000_000
+
 
 def _target_keys(target: DataFrame, target_key) -> DataFrame:
     key = F.col(target_key) if isinstance(target_key, str) else target_key
@@ -42,7 +49,11 @@ def not_in(
     keys all survive. With ``null_aware=False`` this is a plain anti join.
     """
     keys = _target_keys(target, target_key)
-    kept = _spread(source, source_key).join(_unsalted(keys), [_KEY, _SALT], "left_anti")
+    keyed = _spread(source, source_key)
+    if _is_few(source, target):
+        kept = keyed.join(F.broadcast(_found(keyed, keys)), _KEY, "left_anti")
+    else:
+        kept = keyed.join(_unsalted(keys), [_KEY, _SALT], "left_anti")
     if null_aware:
         # One row whatever the target size, so the broadcast is bounded.
         stats = keys.agg(
@@ -61,6 +72,18 @@ def present_in(source: DataFrame, source_key: Column, target: DataFrame, target_
     return _spread(source, source_key).join(keys, [_KEY, _SALT], "left_semi").select(source.columns)
 
 
+def _is_few(source: DataFrame, target: DataFrame) -> bool:
+    """Whether ``source`` is small, and much smaller than ``target``; tables are counted by their files' footers."""
+    rows = source.count()
+    return rows <= FEW_ROWS and target.count() >= 10 * rows
+
+
+def _found(keyed: DataFrame, keys: DataFrame) -> DataFrame:
+    """The different keys of a small source that the target has. No row of the target is moved."""
+    wanted = keyed.where(F.col(_KEY).isNotNull()).select(_KEY).distinct()
+    return keys.join(F.broadcast(wanted), F.col(_TARGET_KEY) == F.col(_KEY), "left_semi").select(F.col(_TARGET_KEY).alias(_KEY)).distinct()
+
+
 def _spread(source: DataFrame, source_key: Column) -> DataFrame:
     """``source`` with its key; rows without one, which match nothing, are dealt out evenly by a salt."""
     salt = F.when(F.col(_KEY).isNull(), F.xxhash64(*source.columns)).otherwise(F.lit(0)).cast("long")

@@ -27,10 +27,10 @@ from stratiform.functions import (
     timestamp_to_minute,
 )
 from stratiform.operators import high_water_mark as _high_water_mark
-from stratiform.plans import audit, loads, quality, replay, transforms
+from stratiform.plans import audit, loads, people, quality, replay, transforms
 from stratiform.plans.layers import LayerStore
 from stratiform.session import new_work_folder
-from stratiform.sources import api, export, landing, staging, topic
+from stratiform.sources import api, compaction, export, landing, staging, topic
 from stratiform.sources.tables import read_table, stream_table
 from stratiform.streaming import drain as _drain
 from stratiform.streaming import fetch as _fetch
@@ -308,6 +308,15 @@ def daily_incremental_runs(spark, folder):
     return spark.createDataFrame(added, "day date, layer string, rows_added bigint")
 
 
+def incremental_medallion_runs(spark, folder):
+    """A gated run at the end of each UTC day on which loads into the growing staging table committed."""
+    store = _store(spark, folder, "incremental", restore=("bronze", "silver", "gold"))
+    added = loads.runs_by_commit(store, _t(spark, folder, "staging_loads"), _t(spark, folder, "staging_load_docs"), f"{store.root}/export")
+    return spark.createDataFrame(
+        added, "run_date date, new_loads bigint, new_documents bigint, bronze_rows bigint, silver_rows bigint, gold_rows bigint"
+    )
+
+
 def replay_all_days(spark, folder):
     """The tables and counts of ``daily_incremental_runs`` worked out for all days at once, with one commit a layer and one export."""
     store = _store(spark, folder, "replay", restore=("bronze", "silver", "gold"))
@@ -346,6 +355,20 @@ def bulk_load_json(spark, folder):
     return staged.rows.select("raw", "file_name")
 
 
+def compact_landing(spark, folder):
+    """Pack the landed files into few JSON Lines files and stage those strictly; malformed files are set aside."""
+    store = _store(spark, folder, "compact", restore=("load_log",))
+    landed = staging.classify(_t(spark, folder, "landed_objects"))
+    landed.where(~F.col("ok")).drop("ok").write.parquet(f"{store.root}/set-aside")
+    compaction.pack(landed, f"{store.root}/packed")
+    packed = staging.classify(compaction.unpack(spark, f"{store.root}/packed"))
+    staging.strict_check(packed)
+    at = staging.load_time()
+    staged = store.append("staging", staging.staged_rows(packed, at))
+    store.append("load_log", staging.log_rows(packed, at, pipe_name=None))
+    return staged.rows.select("file_name", "raw")
+
+
 def auto_ingest_landing(spark, folder):
     """Stage landed files the load log has never recorded, as a stream; bad files are logged and skipped."""
     from stratiform.streaming.ingest import auto_ingest
@@ -384,8 +407,9 @@ def _run_drain(spark, messages, root) -> _drain.Drain:
     runner = _drain.Drain(f"{root}/landing", f"{root}/manifest", f"{root}/checkpoint")
     try:
         runner.run(messages)
-    except _drain.DrainStopped:
-        pass  # the objects before the first undecodable message are landed
+    except _drain.DrainStopped as stop:
+        # The objects before the first undecodable message are landed.
+        messages.sparkSession.createDataFrame([(stop.offset,)], "offset bigint").write.parquet(f"{root}/stopped-at")
     return runner
 
 
@@ -461,6 +485,22 @@ def api_to_gold(spark, folder):
     return _through_layers(spark, store, landing.read_objects(spark, runner.landing_root))
 
 
+# --- people ------------------------------------------------------------------------
+
+
+def contact_history(spark, folder):
+    """Every email and phone each person had on the topic, as versions; messages without a profile are set aside."""
+    contacts, others = people.contact_messages(_t(spark, folder, "profile_messages"))
+    others.write.parquet(f"{new_work_folder(spark, 'contact-history')}/set-aside")
+    return people.contact_history(contacts)
+
+
+def trace_people(spark, folder):
+    """How many rows each person has on the topic, in the landing area, in staging and in each layer."""
+    tables = ("profile_messages", "landed_objects", "staged_docs", "bronze_details", "silver_details", "gold_details")
+    return people.trace_people(*[_t(spark, folder, name) for name in tables])
+
+
 # --- data-quality reports --------------------------------------------------------
 
 

@@ -128,15 +128,15 @@ def medallion_run(
 ) -> RunReport:
     """If any staged row is pending, load bronze, silver and gold in turn, then export gold.
 
-    The gate is the existence of one pending row, checked without waiting.
-    Each layer is committed by its own append, in order.
+    The pending rows are those that the bronze load adds, so they are sought
+    once: a run whose bronze load adds nothing ends there. Each layer is
+    committed by its own append, in order.
     """
-    if pending_rows(store, candidates, incremental).isEmpty():
+    bronze = load_bronze(store, candidates, incremental).rows_added
+    if not bronze:
         return RunReport()
     report = RunReport(
-        bronze=load_bronze(store, candidates, incremental).rows_added,
-        silver=load_silver(store, incremental).rows_added,
-        gold=load_gold(store, incremental).rows_added,
+        bronze=bronze, silver=load_silver(store, incremental).rows_added, gold=load_gold(store, incremental).rows_added
     )
     if export_path:
         csv_export.export_csv(store.scan("gold"), export_path)
@@ -172,3 +172,31 @@ def daily_runs(store: LayerStore, history: DataFrame, export_path: str | None =
         report = medallion_run(store, export_path, candidates=staged.rows)
         results.extend((day, layer, added) for layer, added in report.rows())
     return results
+
+
+def runs_by_commit(store: LayerStore, source_loads: DataFrame, documents: DataFrame, export_path: str | None = None) -> list[tuple]:
+    """One gated run at the end of each UTC day on which loads into a growing staging table committed.
+
+    ``source_loads`` (load_id, committed_at) tell when the ``documents``
+    (load_id, file_name, raw) of each load became visible: when it committed,
+    however early it started; never, if it didn't. Documents of other loads are
+    ignored. They are laid out by the day of their commit once, so that each
+    run reads the loads of its day and no others: a document that an earlier
+    run passed over can't become new, since layers only grow.
+
+    Returns ``(run_date, new_loads, new_documents, bronze, silver, gold)``, the
+    last three being the rows added. The list of days has one small row each.
+    """
+    committed = source_loads.where(F.col("committed_at").isNotNull()).select("load_id", "committed_at", utc_day("committed_at").alias("__day"))
+    visible = documents.join(committed, "load_id").select("raw", "file_name", F.col("committed_at").alias("loaded_at"), "__day")
+    staged = store.append("staging", visible, partition="__day").rows
+    loads_of = {r["__day"]: r["count"] for r in committed.groupBy("__day").count().collect()}
+    documents_of = {r["__day"]: r["count"] for r in staged.groupBy("__day").count().collect()}
+    results = []
+    for day in sorted(loads_of):
+        report = RunReport()
+        if documents_of.get(day):
+            candidates = staged.where(F.col("__day") == F.lit(day)).drop("__day")
+            report = medallion_run(store, export_path, candidates)
+        results.append((day, loads_of[day], documents_of.get(day, 0), report.bronze, report.silver, report.gold))
+    return results

@@ -48,9 +48,8 @@ def with_username(messages: DataFrame) -> DataFrame:
     non-null top-level username.
     """
     text = value_text()
-    # One strict parse per message serves both the validity test and the two fields.
     document = F.try_parse_json(text)
-    ok = document.isNotNull() & F.coalesce(F.startswith(F.ltrim(text), F.lit("{")), F.lit(False))
+    ok = is_json_object(text)
     username = F.when(ok, F.try_variant_get(document, "$.username", "string"))
     return messages.select(
         "*",
