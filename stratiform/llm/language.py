@@ -21,13 +21,15 @@ from stratiform.llm.vocabulary import piece_ids, read_vocabulary
 from stratiform.session import ship_package
 
 UNDETERMINED = "und"
-# Pieces of more bytes than fit a 64-bit number are left out of the vocabulary.
-PIECE_BYTES = 8
-# Longer words are cut into parts of this many bytes, the first with its word mark.
-WORD_BYTES = 24
+# Longer words teach nothing, but are scored like all others.
+LEARNT_BYTES = 100
+# Bytes of words that are scored side by side, shorter ones counting as long as the longest.
+SIDE_BY_SIDE = 1_000_000
 # Words whose probabilities a task remembers, and texts' characters that it splits at a time.
 REMEMBERED_WORDS, BLOCK_CHARS = 400_000, 2_000_000
-_LETTERS = re.compile(r"[^\W\d_]+")
+# To a pattern, characters like \u00bd and \u2167 are letters or digits, but they are numbers.
+_NUMBERS = "".join(c for c in map(chr, range(0x110000)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
+_LETTERS = re.compile(rf"[^\W\d_{_NUMBERS}]+")
 
 
 def words_of(text: str | None) -> list[str]:
@@ -36,68 +38,108 @@ def words_of(text: str | None) -> list[str]:
 
 
 class PieceModel:
-    """Piece probabilities by language. ``keys``: the pieces' bytes as sorted numbers; ``weights``: a row for each piece, a column for each language."""
+    """Piece probabilities by language; ``weights`` has a row for each of the sorted ``pieces``, a column for each language.
+
+    The pieces form a trie. ``links`` are its links as sorted numbers, 256 times
+    the upper node plus the byte; ``nodes`` are their lower nodes, and ``ends``
+    the piece that ends at each node, or -1.
+    """
 
     def __init__(self, languages: list[str], vocabulary: bytes):
         self.languages = languages
-        self.keys = np.array(sorted(int.from_bytes(p, "little") for p in piece_ids(vocabulary) if len(p) <= PIECE_BYTES and 0 not in p), np.uint64)
-        self.weights = np.full((len(self.keys), len(languages)), 1 / max(1, len(self.keys)))
+        self.pieces = sorted(piece_ids(vocabulary))
+        self.weights = np.full((len(self.pieces), len(languages)), 1 / max(1, len(self.pieces)))
+        trie: dict[int, int] = {}
+        ends = {}
+        for number, piece in enumerate(self.pieces):
+            node = 0
+            for byte in piece:
+                node = trie.setdefault(256 * node + byte, len(trie) + 1)
+            ends[node] = number
+        self.links = np.array(sorted(trie), np.int64)
+        self.nodes = np.array([trie[link] for link in self.links.tolist()], np.int64)
+        self.ends = np.array([ends.get(node, -1) for node in range(len(trie) + 1)], np.int64)
+        self.longest = max(map(len, self.pieces), default=0)
 
     @staticmethod
-    def _parts(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Byte matrix of the words' parts, their lengths and the index of each part's word."""
-        coded = [b" " + w.encode() for w in words]
-        parts = [(i, w[k : k + WORD_BYTES]) for i, w in enumerate(coded) for k in range(0, len(w), WORD_BYTES)]
-        joined = np.frombuffer(b"".join(p.ljust(WORD_BYTES, b"\0") for _, p in parts), np.uint8)
-        return joined.reshape(-1, WORD_BYTES), np.array([len(p) for _, p in parts]), np.array([i for i, _ in parts])
-
-    def _edges(self, matrix: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-        """(start, end, rows, pieces) of every piece found in the parts, by start and length."""
-        for start in range(int(sizes.max(initial=0))):
-            key = np.zeros(len(matrix), np.uint64)
-            for end in range(start + 1, min(start + PIECE_BYTES, WORD_BYTES) + 1):
-                rows = np.flatnonzero(sizes >= end)
-                if not len(rows):
-                    break
-                key[rows] |= matrix[rows, end - 1].astype(np.uint64) << np.uint64(8 * (end - 1 - start))
-                at = np.minimum(np.searchsorted(self.keys, key[rows]), len(self.keys) - 1)
-                found = self.keys[at] == key[rows]
-                yield start, end, rows[found], at[found]
+    def _groups(words: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Words of like lengths, each after a blank: their places in ``words``, a matrix of their bytes, and their sizes."""
+        coded = [b" " + word.encode() for word in words]
+        order = sorted(range(len(coded)), key=lambda i: len(coded[i]))
+        start = 0
+        while start < len(order):
+            end, least = start + 1, len(coded[order[start]])
+            while end < len(order) and len(coded[order[end]]) <= least + 8 and (end + 1 - start) * len(coded[order[end]]) <= SIDE_BY_SIDE:
+                end += 1
+            group = [coded[i] for i in order[start:end]]
+            width = len(group[-1])
+            matrix = np.frombuffer(b"".join(word.ljust(width, b"\0") for word in group), np.uint8).reshape(-1, width)
+            yield np.array(order[start:end]), matrix, np.array([len(word) for word in group])
+            start = end
+
+    def _found(self, matrix: np.ndarray, sizes: np.ndarray, start: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """(end, rows, pieces) of every piece that the words have at ``start``."""
+        if not len(self.links):
+            return
+        rows = np.flatnonzero(sizes > start)
+        node, end = np.zeros(len(rows), np.int64), start
+        while len(rows):
+            link = 256 * node + matrix[rows, end]
+            at = np.minimum(np.searchsorted(self.links, link), len(self.links) - 1)
+            known = self.links[at] == link
+            rows, node, end = rows[known], self.nodes[at[known]], end + 1
+            pieces = self.ends[node]
+            yield end, rows[pieces >= 0], pieces[pieces >= 0]
+            longer = sizes[rows] > end
+            rows, node = rows[longer], node[longer]
 
     def log_probabilities(self, words: list[str]) -> np.ndarray:
         """A row for each word, a column for each language."""
         out = np.zeros((len(words), len(self.languages)))
-        if words:
-            matrix, sizes, word = self._parts(words)
-            forward = np.zeros((WORD_BYTES + 1, len(matrix), len(self.languages)))
+        for places, matrix, sizes in self._groups(words):
+            forward = np.zeros((matrix.shape[1] + 1, len(matrix), len(self.languages)))
             forward[0] = 1
-            for start, end, rows, pieces in self._edges(matrix, sizes):
-                forward[end, rows] += forward[start, rows] * self.weights[pieces]
-            np.add.at(out, word, np.log(np.maximum(forward[sizes, np.arange(len(matrix))], 1e-300)))
+            scale = np.zeros(forward.shape[1:])
+            for start in range(matrix.shape[1]):
+                if start % 16 == 15:  # long words would soon be too improbable for a number
+                    ahead = forward[start : start + self.longest]
+                    top = ahead.max(axis=0)
+                    top[top == 0] = 1
+                    scale += np.where(sizes[:, None] >= start, np.log(top), 0)
+                    ahead /= np.where(sizes[:, None] >= start, top, 1)
+                for end, rows, pieces in self._found(matrix, sizes, start):
+                    forward[end, rows] += forward[start, rows] * self.weights[pieces]
+            out[places] = scale + np.log(np.maximum(forward[sizes, np.arange(len(matrix))], 1e-300))
         return out
 
-    def learn(self, counts: dict[str, tuple[list[str], np.ndarray]], rounds: int, smoothing: float, block: int = 50_000) -> None:
+    def learn(self, counts: dict[str, tuple[list[str], np.ndarray]], rounds: int, smoothing: float) -> None:
         """``counts``: words and how often each occurs, by language."""
         for column, language in enumerate(self.languages):
             words, often = counts[language]
+            groups = []
+            for places, matrix, sizes in self._groups(words):
+                if matrix.shape[1] <= LEARNT_BYTES:
+                    edges = [(start, *found) for start in range(matrix.shape[1]) for found in self._found(matrix, sizes, start)]
+                    groups.append((often[places], sizes, edges))
             for _ in range(rounds):
-                expected = np.full(len(self.keys), smoothing)
-                for at in range(0, len(words), block):
-                    matrix, sizes, word = self._parts(words[at : at + block])
-                    edges = list(self._edges(matrix, sizes))
-                    forward, backward = np.zeros((2, WORD_BYTES + 1, len(matrix)))
-                    forward[0], backward[sizes, np.arange(len(matrix))] = 1, 1
-                    weight = self.weights[:, column]
-                    for start, end, rows, pieces in edges:
-                        forward[end, rows] += forward[start, rows] * weight[pieces]
-                    for start, end, rows, pieces in reversed(edges):
-                        backward[start, rows] += backward[end, rows] * weight[pieces]
-                    scale = often[at : at + block][word] / np.maximum(backward[0], 1e-300)
-                    for start, end, rows, pieces in edges:
-                        share = forward[start, rows] * weight[pieces] * backward[end, rows] * scale[rows]
-                        expected += np.bincount(pieces, share, len(self.keys))
+                expected = np.full(len(self.pieces), smoothing)
+                for group in groups:
+                    expected += self._expected(*group, self.weights[:, column])
                 self.weights[:, column] = expected / expected.sum()
 
+    @staticmethod
+    def _expected(often: np.ndarray, sizes: np.ndarray, edges: list[tuple], weight: np.ndarray) -> np.ndarray:
+        """How often each piece is used over all segmentations of some words; ``edges`` are the pieces that they have."""
+        forward, backward = np.zeros((2, sizes.max() + 1, len(sizes)))
+        forward[0], backward[sizes, np.arange(len(sizes))] = 1, 1
+        for start, end, rows, pieces in edges:
+            forward[end, rows] += forward[start, rows] * weight[pieces]
+        for start, end, rows, pieces in reversed(edges):
+            backward[start, rows] += backward[end, rows] * weight[pieces]
+        scale = often / np.maximum(backward[0], 1e-300)
+        shares = [forward[start, rows] * weight[pieces] * backward[end, rows] * scale[rows] for start, end, rows, pieces in edges]
+        return np.bincount(np.concatenate([np.zeros(0, np.int64), *(pieces for *_, pieces in edges)]), np.concatenate([np.zeros(0), *shares]), len(weight))
+
 
 def learn_languages(
     labelled: DataFrame,
@@ -133,7 +175,7 @@ def learn_languages(
 
     counted = (
         sample.filter("draw < part").select("lang", "text").mapInPandas(count_words, "lang string, word string, n long")
-        .groupBy("lang", "word").agg(F.sum("n").alias("n")).toPandas()
+        .groupBy("lang", "word").agg(F.sum("n").alias("n")).toArrow().to_pandas()
     )
     counts = {lang: (g["word"].tolist(), g["n"].to_numpy(float)) for lang, g in counted.sort_values(["lang", "word"]).groupby("lang")}
     model = PieceModel(sorted(counts), vocabulary_bytes)

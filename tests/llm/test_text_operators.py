@@ -1,10 +1,11 @@
 import random
+from fractions import Fraction
 
 from pyspark.sql import functions as F
 
 from stratiform.llm.decontamination import find_contained
 from stratiform.llm.html_text import extract_text, main_text
-from stratiform.llm.language import PieceModel, identify_languages, learn_languages
+from stratiform.llm.language import PieceModel, identify_languages, learn_languages, words_of
 from stratiform.llm.token_counts import PieceCounter, count_tokens
 from stratiform.llm.vocabulary import piece_ids, read_vocabulary
 
@@ -51,12 +52,24 @@ def test_word_probability_sums_all_segmentations():
     import base64
     import math
 
-    pieces = [b" ", b"a", b"b", b"ab", b" a", b"ba"]
+    pieces = [b" ", b"a", b"b", b"ab", b" a", b"ba", b"abbaabbaab"]
     model = PieceModel(["x"], b"\n".join(base64.b64encode(p) + b" %d" % i for i, p in enumerate(pieces)))
-    weight = dict(zip(sorted(pieces, key=lambda p: int.from_bytes(p, "little")), [0.1, 0.2, 0.15, 0.25, 0.2, 0.1], strict=True))
+    weight = dict(zip(sorted(pieces), [0.1, 0.2, 0.15, 0.2, 0.2, 0.05, 0.1], strict=True))
     model.weights[:, 0] = list(weight.values())
-    want = sum(math.prod(weight.get(p, 0) for p in s) for s in segmentations(b" abba"))
-    assert abs(model.log_probabilities(["abba"])[0, 0] - math.log(want)) < 1e-9
+    want = sum(math.prod(weight.get(p, 0) for p in s) for s in segmentations(b" abbaabbaabb"))
+    assert abs(model.log_probabilities(["abbaabbaabb"])[0, 0] - math.log(want)) < 1e-9
+
+    # Too long to list its segmentations: sums over those of each beginning, in exact fractions.
+    for word in ("abbaabbaab" * 4, "ab" * 300):
+        coded, sums = b" " + word.encode(), [Fraction(1)]
+        for end in range(1, len(coded) + 1):
+            sums.append(sum(sums[end - len(p)] * Fraction(w) for p, w in weight.items() if coded[:end].endswith(p)))
+        want = math.log(sums[-1].numerator) - math.log(sums[-1].denominator)
+        assert abs(model.log_probabilities(["b", word, "a"])[1, 0] - want) < 1e-6
+
+
+def test_numbers_are_no_letters():
+    assert words_of("½ ² Ⅷ ① 12 _") == [] and words_of("Straße½x_É٣ж") == ["straße", "x", "é", "ж"]
 
 
 def test_languages_of_held_out_and_odd_texts(spark):
@@ -65,13 +78,14 @@ def test_languages_of_held_out_and_odd_texts(spark):
     rows = [(i, " ".join(random.choices(words[lang], k=30)), lang) for i, lang in enumerate(["en", "de"] * 60)]
     df = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     model = learn_languages(df.filter("doc_id < 80"))
-    odd = spark.createDataFrame([(900, None, None), (901, "12 %", "en"), (902, "", None), (903, "Water" * 5_000, None)], df.schema)
+    odd = spark.createDataFrame([(900, None, None), (901, "12 %", "en"), (902, "", None), (903, "Water" * 5_000, None), (904, "½ ²", "en")], df.schema)
     got = {r["doc_id"]: r for r in identify_languages(df.filter("doc_id >= 80").unionByName(odd).withColumn("score", F.lit("x")), model).collect()}
     assert all(r["lang_pred"] == r["lang"] for i, r in got.items() if i < 900)
-    assert [got[i]["lang_pred"] for i in (900, 901, 902)] == ["und"] * 3 and got[901]["score"] == 0
+    assert [got[i]["lang_pred"] for i in (900, 901, 902, 904)] == ["und"] * 4 and got[901]["score"] == 0
     assert 0 <= got[903]["score"] <= 1
     nothing = learn_languages(df.withColumn("lang", F.lit(None).cast("string")))
     assert identify_languages(df, nothing).head()["lang_pred"] == "und"
+    assert identify_languages(df.limit(0), model).count() == 0
 
 
 PAGE = """<html><head><title>t</title><style>p{}</style><script>var t="</p>";</script></head><body class="has-sidebar">
