@@ -14,15 +14,20 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def strict_cast(c, data_type: str, what: str, refused: str | None = None) -> Column:
+# Decimal numbers, and ISO-8601 dates with or without a time and an offset. Spark's casts take more than these.
+DECIMAL = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+ISO_8601 = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}([.,][0-9]+)?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?)?$"
+
+
+def strict_cast(c, data_type: str, what: str, form: str | None = None) -> Column:
     """Cast ``c`` to ``data_type``; non-null text that does not convert fails the job.
 
-    So does text in which the pattern ``refused`` is found, though Spark would convert it.
+    So does text without the pattern ``form``, though Spark would convert it.
     """
     c = _col(c)
     converted = c.try_cast(data_type)
-    if refused:
-        converted = F.when(~F.rlike(c.cast("string"), F.lit(refused)), converted)
+    if form:
+        converted = F.when(F.rlike(c.cast("string"), F.lit(form)), converted)
     return F.when(
         c.isNotNull() & converted.isNull(),
         F.raise_error(F.concat(F.lit(f"cannot read {what} from "), F.to_json(F.array(c)))),
@@ -42,7 +47,7 @@ def recode_gender(c) -> Column:
 
 def cast_coordinate(c, what: str = "coordinate") -> Column:
     """Decimal text to the nearest 64-bit double; text that is not a number fails."""
-    return strict_cast(c, "double", what, refused=r"[0-9.][dDfF]\s*$")
+    return strict_cast(c, "double", what, DECIMAL)
 
 
 def replace_domain(c, old: str = "example.com", new: str = "yahoo.com") -> Column:
@@ -75,7 +80,7 @@ def timestamp_to_minute(c, what: str = "timestamp") -> Column:
     daylight-saving gap can move the value. Seconds and fractions are dropped,
     not rounded. Text that is not ISO-8601 fails the job.
     """
-    wall_clock = strict_cast(c, "timestamp_ntz", what, refused=r"^\s|\s$")
+    wall_clock = strict_cast(c, "timestamp_ntz", what, ISO_8601)
     return F.substring(wall_clock.cast("string"), 1, 16)
 
 

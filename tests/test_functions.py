@@ -115,3 +115,21 @@ def test_typing_reads_top_level_keys(spark):
     assert rows[2]["first_name"] == "Zoë" and rows[2]["last_name"] == "  padded  "
     preview = transforms.type_staged(df, first_name="key_id")
     assert preview.columns[0] == "key_id"
+
+
+def test_numbers_and_times_in_other_forms_fail(spark):
+    from stratiform.functions import cast_coordinate, timestamp_to_minute
+
+    def fails(column):
+        try:
+            spark.range(1).select(column).collect()
+        except PySparkException:
+            return True
+        return False
+
+    assert all(fails(cast_coordinate(F.lit(text))) for text in ("0x1p3", "NaN", "Infinity", "1d", "", "1,5"))
+    assert all(fails(timestamp_to_minute(F.lit(text))) for text in ("2024-1-5 3:4", "2024-01-05T3:04", "2024", "now", " 2024-01-05"))
+    row = spark.range(1).select(
+        cast_coordinate(F.lit("-1.5e1")), timestamp_to_minute(F.lit("2024-01-05T03:04:59.999Z")), timestamp_to_minute(F.lit("2024-01-05T23:04:05+05:30"))
+    ).head()
+    assert tuple(row) == (-15.0, "2024-01-05 03:04", "2024-01-05 23:04")
