@@ -148,8 +148,8 @@ def test_a_hot_key_is_split_in_not_in(spark):
 
 
 def test_a_restarted_stream_repeats_no_request_id():
-    readers = [api._ProfileApiStreamReader({"url": "u", "requestsPerBatch": "2"}, lambda url: (200, "{}")) for _ in range(2)]
-    readers[1].run = readers[0].run + 1
+    readers = [api._ProfileApiStreamReader({"url": "u", "requestsPerBatch": "2"}, lambda url, ids: ((i, 200, "{}") for i in ids)) for _ in range(2)]
+    readers[1].at = readers[0].at + api.RUN_REQUESTS  # a run that starts a millisecond later
     at, ids = readers[0].initialOffset(), []
     for reader in (readers[0], readers[0], readers[1], readers[1]):
         end = reader.latestOffset()
