@@ -3,10 +3,12 @@
 A streaming parser turns a page into lines, one for each block element, and
 leaves out what markup declares to be no article text: menus, headers,
 footers, sidebars, notices, adverts, forms, scripts, styles, reader comments.
-Each remaining line has a ratio of text to tags. Smoothed with a Gaussian, the
-ratios rise above a threshold where the content is. The content region, whose
-lines are the text, is the article element that holds nearly all of it, or
-else the innermost element around several lines that holds all of it.
+Each remaining line has a ratio of text to tags, in which links count against
+the text. Smoothed with a Gaussian, the ratios rise above a threshold where the
+content is. The content region is the article element that holds nearly all of
+it, or else the innermost element around several lines that holds all of it.
+The lines of the region are the text. Outside of article elements, lists of
+links, whose ratios stay below the threshold, are left out of it.
 
 Names that sites give their elements can mislead, and some sites put the whole
 page into a form. So an element left out for its name, or a form, stays if the
@@ -17,8 +19,12 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterable, Iterator
 from html.parser import HTMLParser
+from statistics import fmean as mean
+from statistics import pstdev
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -40,15 +46,18 @@ LEFT_OUT = frozenset(
 )
 # Words of which one at least makes up a class, id or role that marks an element as one of those.
 MARKED = frozenset(
-    "ad ads advert advertisement adverts advertising banner breadcrumb breadcrumbs comment comments complementary consent contentinfo"
-    " cookie cookies disqus footer header masthead menu modal nav navbar navigation newsletter notice notices popup promo related"
-    " search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
+    "ad ads adsbygoogle adsense advert advertisement adverts advertising banner breadcrumb breadcrumbs comment commentlist comments"
+    " complementary consent contentinfo cookie cookies disqus footer header masthead menu modal nav navbar navigation newsletter notice"
+    " notices popup promo related replies respond responses search share sharing sidebar social sponsor sponsored subscribe toolbar"
+    " widget".split()
 )
 # Words that such a name may have besides: cookie-bar and site-footer are marks, has-sidebar and entry-header are not.
 BESIDES = frozenset(
     "area bar block bottom box buttons container form global icons inner left links list main media posts primary right secondary"
     " section site slot stories thread top unit widgets wrap wrapper".split()
 )
+# Paragraphs, and parts of lists and tables: they stay with those around them, even if they are links.
+PARTS = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre li dt dd tr td th".split())
 # Elements that are never left out for such a word: the page, and the article itself.
 KEPT = frozenset("html body main article".split())
 # Start tags that end an open element of the same kind, whose end tag may be missing.
@@ -60,20 +69,37 @@ _HUMP = re.compile(r"(?<=[a-z])(?=[A-Z])")
 REGION_SHARE = 0.9
 
 
+class Line(NamedTuple):
+    """A line of text, its characters within links, the tags before its end, and the innermost block element around it."""
+
+    text: str
+    linked: int
+    tags: int
+    block: int
+
+
 class PageLines(HTMLParser):
-    """Lines of a page: text, number of tags, and the open elements around it, outermost first."""
+    """Lines of a page, and the tree of its block elements.
+
+    Elements are numbered as they open, so each has a larger number than its
+    parent; 0 is the page. Only parents are kept, so deep nesting costs no more
+    than other markup.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, tuple[int, ...]]] = []
+        self.lines: list[Line] = []
+        self.parents = [0]
         self.articles: set[int] = set()
-        self.headlines: list[tuple[int, ...]] = []  # each h1 and the open elements around it
-        self.mains: list[tuple[int, ...]] = []  # the same for main elements
+        self.headlines: set[int] = set()
+        self.mains: set[int] = set()
         self.doubtful: set[int] = set()  # left out unless the article is in them
-        self._open: list[tuple[str, int]] = []
-        self._made = 0
+        self.parts: set[int] = set()
+        self._open: list[tuple[str, int]] = []  # inline elements have the number of the block around them
+        self._count: Counter[str] = Counter()  # open elements by name
         self._hidden = 0  # open elements from the outermost one that is left out
         self._text: list[str] = []
+        self._linked = 0
         self._tags = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -93,32 +119,39 @@ class PageLines(HTMLParser):
             self._end_line()
         if tag in VOID:
             return
-        self._made += 1
-        self._open.append((tag, self._made))
-        if tag in ("article", "main"):
-            self.articles.add(self._made)
+        block = self._open[-1][1] if self._open else 0
+        if tag not in INLINE:
+            self.parents.append(block)
+            block = len(self.parents) - 1
         values = dict(attrs)
         marked = tag == "form" or tag not in KEPT and self._marked(values)
-        if self._hidden or self._left_out(tag, values) or marked and tag in INLINE:
+        hidden = self._hidden or self._left_out(tag, values) or marked and tag in INLINE
+        self._open.append((tag, block))
+        self._count[tag] += 1
+        if tag in ("article", "main"):
+            self.articles.add(block)
+        if hidden:
             self._hidden += 1
             return
         if marked:
-            self.doubtful.add(self._made)
+            self.doubtful.add(block)
         if tag == "main":
-            self.mains.append(tuple(n for _, n in self._open))
+            self.mains.add(block)
         if tag == "h1":
-            self.headlines.append(tuple(n for _, n in self._open))
+            self.headlines.add(block)
+        if tag in PARTS:
+            self.parts.add(block)
 
     def handle_endtag(self, tag: str) -> None:
         self._tags += 1
-        for at in range(len(self._open) - 1, -1, -1):
-            if self._open[at][0] == tag:
-                self._close(at)
-                return
+        if self._count[tag]:
+            self._close(next(at for at in range(len(self._open) - 1, -1, -1) if self._open[at][0] == tag))
 
     def handle_data(self, data: str) -> None:
         if not self._hidden:
             self._text.append(data)
+            if self._count["a"]:
+                self._linked += len("".join(data.split()))
 
     def close(self) -> None:
         if _UNFINISHED.match(self.rawdata):  # a tag or comment that the page's end cuts off is no text
@@ -131,34 +164,48 @@ class PageLines(HTMLParser):
             return False
         if tag in LEFT_OUT or "hidden" in attrs or attrs.get("aria-hidden") == "true":
             return True
-        return tag == "header" and not self._in_article()
-
-    def _in_article(self) -> bool:
-        return any(name == "article" for name, _ in self._open[:-1])
+        return tag == "header" and not self._count["article"]
 
     def _marked(self, attrs: dict[str, str | None]) -> bool:
         for name in " ".join(attrs.get(key) or "" for key in ("class", "id", "role")).split():
             words = set(_WORDS.findall(_HUMP.sub(" ", name).lower()))
             marks = words & MARKED
-            if marks and words <= MARKED | BESIDES and not (marks == {"header"} and self._in_article()):
+            if marks and words <= MARKED | BESIDES and not (marks == {"header"} and self._count["article"]):
                 return True
         return False
 
     def _close(self, at: int) -> None:
-        if any(name not in INLINE for name, _ in self._open[at:]):
+        closed = [name for name, _ in self._open[at:]]
+        if not INLINE.issuperset(closed):
             self._end_line()
-        self._hidden = max(0, self._hidden - (len(self._open) - at))
+        self._hidden = max(0, self._hidden - len(closed))
+        self._count.subtract(closed)
         del self._open[at:]
 
     def _end_line(self) -> None:
         text = " ".join("".join(self._text).split())
         if text:
-            self.lines.append((text, self._tags, tuple(n for name, n in self._open if name not in INLINE)))
+            self.lines.append(Line(text, self._linked, self._tags, self._open[-1][1] if self._open else 0))
             self._tags = 0
-        self._text = []
+        self._text, self._linked = [], 0
+
+    def within(self, elements: set[int]) -> list[bool]:
+        """For each element, whether it is one of ``elements`` or inside one."""
+        inside = [0 in elements]
+        for element in range(1, len(self.parents)):
+            inside.append(element in elements or inside[self.parents[element]])
+        return inside
 
+    def totals(self, amounts: Iterable[tuple[int, float]]) -> list[float]:
+        """For each element, the sum of the amounts given for it and for all elements inside it."""
+        sums = [0.0] * len(self.parents)
+        for element, amount in amounts:
+            sums[element] += amount
+        for element in range(len(sums) - 1, 0, -1):
+            sums[self.parents[element]] += sums[element]
+        return sums
 
-    def kept_lines(self) -> list[tuple[str, int, tuple[int, ...]]]:
+    def kept_lines(self) -> list[Line]:
         """The lines outside doubtful elements, and those in doubtful elements that hold the article.
 
         The article is the main element or an article element with a headline.
@@ -168,30 +215,35 @@ class PageLines(HTMLParser):
         """
         if not self.doubtful:
             return self.lines
-        declared = self.mains + [around for around in self.headlines if not self.articles.isdisjoint(around)]
+        innermost = [0]  # article around each element
+        for element in range(1, len(self.parents)):
+            innermost.append(element if element in self.articles else innermost[self.parents[element]])
+        declared = {innermost[element] for element in self.mains | self.headlines} - {0}
         if declared:
-            holds = {element for around in declared for element in self.doubtful.intersection(around) if element < max(self.articles.intersection(around))}
+            inside = self.totals((element, 1) for element in declared)
+            holds = {element for element in self.doubtful if inside[element] > (element in declared)}
         else:
-            size, outside = dict.fromkeys(self.doubtful, 0), 0
-            for text, _, around in self.lines:
-                elements = self.doubtful.intersection(around)
-                outside += 0 if elements else len(text)
-                for element in elements:
-                    size[element] += len(text)
-            most = max(size.values())
-            titled = self.doubtful.intersection(element for around in self.headlines for element in around)
-            holds = {element for element in titled if size[element] > max(outside, most / 10)}
+            doubted = self.within(self.doubtful)
+            size = self.totals((line.block, len(line.text)) for line in self.lines)
+            outside = sum(len(line.text) for line in self.lines if not doubted[line.block])
+            most = max(size[element] for element in self.doubtful)
+            titles = self.totals((element, 1) for element in self.headlines)
+            holds = {element for element in self.doubtful if titles[element] and size[element] > max(outside, most / 10)}
             if not holds:
-                title_outside = any(self.doubtful.isdisjoint(around) for around in self.headlines)
-                holds = {element for element, n in size.items() if n > max(outside * (10 if title_outside else 1), most / 2)}
-        dropped = self.doubtful - holds
-        lines, tags = [], 0
-        for text, more, around in self.lines:
-            tags += more
-            if dropped.isdisjoint(around):
-                lines.append((text, tags, around))
+                title_outside = any(not doubted[element] for element in self.headlines)
+                holds = {element for element in self.doubtful if size[element] > max(outside * (10 if title_outside else 1), most / 2)}
+        return self.without(self.lines, self.doubtful - holds)
+
+    def without(self, lines: list[Line], dropped: set[int]) -> list[Line]:
+        """The lines outside the elements ``dropped``, whose tags count for the next line."""
+        inside = self.within(dropped)
+        kept, tags = [], 0
+        for line in lines:
+            tags += line.tags
+            if not inside[line.block]:
+                kept.append(line._replace(tags=tags))
                 tags = 0
-        return lines
+        return kept
 
 
 def smooth(values: list[float], sigma: float) -> list[float]:
@@ -213,20 +265,30 @@ def main_text(html: str | None, sigma: float = 1.0) -> str:
     lines = page.kept_lines()
     if not lines:
         return ""
-    ratios = smooth([len(text) / max(1, tags) for text, tags, _ in lines], sigma)
-    mean = sum(ratios) / len(ratios)
-    threshold = min(mean, math.sqrt(sum((r - mean) ** 2 for r in ratios) / len(ratios))) if len(ratios) > 1 else 0
-    held: dict[int, int] = {}
-    content = 0
-    for (text, _, around), ratio in zip(lines, ratios, strict=True):
-        if ratio >= threshold:
-            content += len(text)
-            for element in around:
-                held[element] = held.get(element, 0) + len(text)
-    articles = [element for element in page.articles.intersection(held) if held[element] >= REGION_SHARE * content]
-    outer = {element for _, _, around in lines for element in around[:-1]}
-    region = min(articles) if articles else max((element for element in outer.intersection(held) if held[element] == content), default=0)
-    return "\n".join(text for text, _, around in lines if not region or region in around)
+    ratios = [max(0, len(line.text) - 2 * line.linked) / max(1, line.tags) for line in lines]
+    smoothed = smooth(ratios, sigma)
+    threshold = min(mean(smoothed), pstdev(smoothed))
+    content = [(line.block, len(line.text)) for line, ratio in zip(lines, smoothed, strict=True) if ratio >= threshold]
+    size = sum(length for _, length in content)
+    held = page.totals(content)
+    articles = [element for element in page.articles if held[element] >= REGION_SHARE * size]
+    if articles:
+        inside = page.within({min(articles)})
+        return "\n".join(line.text for line in lines if inside[line.block])
+    filled = page.totals((line.block, 1) for line in lines)
+    outer = {parent for parent, count in zip(page.parents, filled, strict=True) if count}
+    region = max(element for element in outer | {0} if held[element] == size)
+    inside = page.within({region})
+    menus = link_blocks(page, lines, ratios, threshold) - {region}
+    return "\n".join(line.text for line in page.without([line for line in lines if inside[line.block]], menus))
+
+
+def link_blocks(page: PageLines, lines: list[Line], ratios: list[float], threshold: float) -> set[int]:
+    """Elements that hold mostly link text, and no line whose own ratio reaches the threshold."""
+    high = page.totals((line.block, ratio >= threshold) for line, ratio in zip(lines, ratios, strict=True))
+    length = page.totals((line.block, len(line.text)) for line in lines)
+    linked = page.totals((line.block, line.linked) for line in lines)
+    return {n for n in range(1, len(high)) if not high[n] and 2 * linked[n] > length[n] and n not in page.parts}
 
 
 def extract_text(pages: DataFrame, html_column: str = "html", column: str = "text", sigma: float = 1.0) -> DataFrame:

@@ -121,6 +121,32 @@ def test_articles_of_plain_blocks_are_whole():
     assert main_text(sections).split("\n") == [*paragraphs, *paragraphs[:2]]
 
 
+def test_ratios_tell_menus_from_text(monkeypatch):
+    paragraphs = [f"Paragraph {i} has a dozen words or so, as those of articles often do." for i in range(8)]
+    article = ["Title", *paragraphs, "Short.", "The report", *paragraphs, "one", "two"]
+    links = "".join(f"<a href=/{i}>{name}</a> " for i, name in enumerate(("Home", "News of the day from everywhere", "Sport")))
+    text = "".join(f"<p>{line}</p>" for line in paragraphs)
+    body = f"<h1>Title</h1>{text}<p>Short.</p><p><a href=/r>The report</a></p>{text}<ul><li>one<li><a href=/2>two</a></ul>"
+    others = (  # made up: names as site builders give them, and one that says nothing
+        '<ol class="commentlist"><li><p>Nice post, thank you so much for it, really</p></li></ol>',
+        '<div class="responses"><p>I do not agree with any of that at all.</p></div>',
+        '<div class="adsbygoogle">Buy now</div>',
+        f'<ul class="main-links"><li>{links.replace("</a> ", "</a></li><li>")}</ul>',
+        f'<div class="q7">{links}</div>',
+    )
+    pages = [page for other in others for page in (f"<div>{body}</div>{other}", f"<div>{other}{body}</div>", other + body, body + other)]
+    for page in pages:
+        assert main_text(page).split("\n") == article
+    monkeypatch.setattr("stratiform.llm.html_text.smooth", lambda ratios, sigma: [0.0] * len(ratios))
+    assert main_text(pages[-1]).split("\n") != article  # without ratios the links stay
+
+
+def test_parts_of_an_article_of_plain_blocks():
+    paragraph = "This paragraph has a dozen words or so, as those of articles often do."
+    part = f"<div><p>{paragraph}</p><p>{paragraph}</p></div>"
+    assert main_text(f"<div><div>Site</div><div>{part}{part}</div></div>").split("\n")[-4:] == [paragraph] * 4
+
+
 def test_odd_pages(spark):
     df = spark.createDataFrame([(1, None), (2, ""), (3, "no tags &lt;here&gt;"), (4, "<p>open <!-- x --><b"), (5, PAGE), (5, PAGE), (6, "<div>" * 3_000 + "deep")], "page_id int, html string")
     got = extract_text(df.withColumn("text", F.lit(1)))
