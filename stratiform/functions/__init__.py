@@ -7,6 +7,7 @@ generation; none is a Python UDF.
 from stratiform.functions.cleanse import (
     blank_to_sentinel,
     cast_coordinate,
+    cast_or_null,
     normalize_phone,
     null_to_sentinel,
     recode_gender,
@@ -29,6 +30,7 @@ __all__ = [
     "age_from_text",
     "blank_to_sentinel",
     "cast_coordinate",
+    "cast_or_null",
     "compose_text",
     "flat_profile_columns",
     "is_json_document",

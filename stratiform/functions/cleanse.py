@@ -19,15 +19,20 @@ DECIMAL = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 ISO_8601 = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}([.,][0-9]+)?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?)?$"
 
 
+def cast_or_null(c, data_type: str, form: str | None = None) -> Column:
+    """``c`` as ``data_type``; NULL for text that does not convert or lacks the pattern ``form``."""
+    c = _col(c)
+    converted = c.try_cast(data_type)
+    return F.when(F.rlike(c.cast("string"), F.lit(form)), converted) if form else converted
+
+
 def strict_cast(c, data_type: str, what: str, form: str | None = None) -> Column:
     """Cast ``c`` to ``data_type``; non-null text that does not convert fails the job.
 
     So does text without the pattern ``form``, though Spark would convert it.
     """
     c = _col(c)
-    converted = c.try_cast(data_type)
-    if form:
-        converted = F.when(F.rlike(c.cast("string"), F.lit(form)), converted)
+    converted = cast_or_null(c, data_type, form)
     return F.when(
         c.isNotNull() & converted.isNull(),
         F.raise_error(F.concat(F.lit(f"cannot read {what} from "), F.to_json(F.array(c)))),

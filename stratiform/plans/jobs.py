@@ -27,11 +27,12 @@ from stratiform.functions import (
     timestamp_to_minute,
 )
 from stratiform.operators import high_water_mark as _high_water_mark
-from stratiform.plans import audit, loads, people, quality, replay, transforms
+from stratiform.plans import audit, growth, loads, people, quality, quarantine, replay, transforms
 from stratiform.plans.layers import LayerStore
 from stratiform.session import new_work_folder
 from stratiform.sources import api, compaction, export, landing, staging, topic
 from stratiform.sources.tables import read_table, stream_table
+from stratiform.streaming import customers as _customers
 from stratiform.streaming import drain as _drain
 from stratiform.streaming import fetch as _fetch
 from stratiform.streaming import produce as _produce
@@ -501,6 +502,19 @@ def trace_people(spark, folder):
     return people.trace_people(*[_t(spark, folder, name) for name in tables])
 
 
+def current_customers(spark, folder):
+    """One numbered row per person on the topic, as their latest usable message has them."""
+    root = new_work_folder(spark, "customers")
+    table = _customers.CustomerTable(spark, f"{root}/tables")
+    table.follow(recorded_topic_stream(spark, folder), f"{root}/checkpoint")
+    return table.current()
+
+
+def customer_growth(spark, folder):
+    """New and total customers per country and month of registration, with each country's share."""
+    return growth.customer_growth(_t(spark, folder, "gold_details"))
+
+
 # --- data-quality reports --------------------------------------------------------
 
 
@@ -517,3 +531,16 @@ def load_outcomes_by_day(spark, folder):
 def ignored_updates(spark, folder):
     """Staged changes of email or phone for people already in bronze, which loads ignore."""
     return quality.ignored_updates(_t(spark, folder, "staged_docs"), _t(spark, folder, "bronze_details"))
+
+
+def quarantine_profiles(spark, folder):
+    """Profiles that would stop or block a load, with their problems; they are set aside, and the other staged ones staged anew."""
+    store = _store(spark, folder, "quarantine")
+    staged = quarantine.with_problems(_t(spark, folder, "staged_docs"), F.col("raw"))
+    store.append("staging", staged.where(F.size("problems") == 0).drop("problems"))
+    sources = {
+        "topic": (quarantine.with_problems(_t(spark, folder, "profile_messages"), topic.value_text(), username=True), "offset"),
+        "landing": (quarantine.with_problems(_t(spark, folder, "landed_objects"), F.col("content")), "path"),
+        "staging": (staged, "file_name"),
+    }
+    return quarantine.set_aside(sources, f"{store.root}/quarantine")
