@@ -27,14 +27,16 @@ LEARNT_BYTES = 100
 SIDE_BY_SIDE = 1_000_000
 # Words whose probabilities a task remembers, and texts' characters that it splits at a time.
 REMEMBERED_WORDS, BLOCK_CHARS = 400_000, 2_000_000
-# To a pattern, characters like \u00bd and \u2167 are letters or digits, but they are numbers.
-_NUMBERS = "".join(c for c in map(chr, range(0x110000)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
-_LETTERS = re.compile(rf"[^\W\d_{_NUMBERS}]+")
+# Characters like \u00bd and \u2167, which are numbers, match too.
+_RUNS = re.compile(r"[^\W\d_]+")
 
 
 def words_of(text: str | None) -> list[str]:
     """Runs of letters, in lower case."""
-    return _LETTERS.findall(text.lower()) if text else []
+    runs = _RUNS.findall(text.lower()) if text else []
+    if all(map(str.isalpha, runs)):
+        return runs
+    return [word for run in runs for word in "".join(c if c.isalpha() else " " for c in run).split()]
 
 
 class PieceModel:
