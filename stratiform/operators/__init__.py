@@ -1,11 +1,13 @@
 """Relational operators the layered loads are built from."""
 
 from stratiform.operators.anti_join import not_in, present_in
+from stratiform.operators.components import connected_components
 from stratiform.operators.latest import latest_per_key
 from stratiform.operators.numbering import high_water_mark, number_rows, total_order
 from stratiform.operators.versions import value_versions
 
 __all__ = [
+    "connected_components",
     "high_water_mark",
     "latest_per_key",
     "not_in",

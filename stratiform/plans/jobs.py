@@ -3,7 +3,8 @@
 ``folder`` holds the current tables of a deployment as Parquet files named
 after them: ``api_responses``, ``profile_messages``, ``landed_objects``,
 ``staged_docs``, ``bronze_details``, ``silver_details``, ``gold_details`` and
-``load_log``. Read-only jobs return a DataFrame over those tables. Jobs that
+``load_log``, and for staging that grows ``staging_loads`` and
+``staging_load_docs``. Read-only jobs return a DataFrame over those tables. Jobs that
 write (loads, ingests, exports, drains) open a layer store in a new working
 folder under the session's shared checkpoint folder whose tables start from
 the given tables as read-only snapshots, so nothing is copied and the given
@@ -27,7 +28,7 @@ from stratiform.functions import (
     timestamp_to_minute,
 )
 from stratiform.operators import high_water_mark as _high_water_mark
-from stratiform.plans import audit, growth, loads, people, quality, quarantine, replay, transforms
+from stratiform.plans import audit, erasure, growth, loads, people, quality, quarantine, replay, transforms
 from stratiform.plans.layers import LayerStore
 from stratiform.session import new_work_folder
 from stratiform.sources import api, compaction, export, landing, staging, topic
@@ -38,6 +39,8 @@ from stratiform.streaming import fetch as _fetch
 from stratiform.streaming import produce as _produce
 
 RECENT_AS_OF = "2024-03-31T12:00:00Z"
+# Sends profiles only to test the flow.
+TEST_ACCOUNT = "loadcheck_bot"
 # API calls that one task makes, as long as there are not more tasks than the second number.
 CALLS_PER_TASK, MOST_CALLING_TASKS = 10_000, 10_000
 
@@ -502,6 +505,18 @@ def trace_people(spark, folder):
     return people.trace_people(*[_t(spark, folder, name) for name in tables])
 
 
+def linked_accounts(spark, folder):
+    """Which profile ids on the topic are one customer, by the emails and usernames they ever shared."""
+    return people.linked_accounts(_t(spark, folder, "profile_messages"))
+
+
+def erase_account(spark, folder, username=TEST_ACCOUNT):
+    """Write every table anew without the rows of one account; rows removed and kept by table."""
+    names = dict.fromkeys([*erasure.TEXTS, *erasure.BY_ID, *erasure.BY_USERNAME, *erasure.FILES])
+    counts = erasure.erase_account({name: _t(spark, folder, name) for name in names}, username, new_work_folder(spark, "erased"))
+    return spark.createDataFrame(counts, "table_name string, removed bigint, kept bigint")
+
+
 def current_customers(spark, folder):
     """One numbered row per person on the topic, as their latest usable message has them."""
     root = new_work_folder(spark, "customers")

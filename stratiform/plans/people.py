@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from functools import reduce
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratiform.functions import is_json_object, json_struct, short_id
-from stratiform.operators import value_versions
+from stratiform.operators import connected_components, value_versions
+from stratiform.session import written
 from stratiform.sources.topic import value_text
 
 PLACES = ("messages", "landed", "staged", "bronze", "silver", "gold")
@@ -60,3 +62,27 @@ def trace_people(messages: DataFrame, landed: DataFrame, staged: DataFrame, bron
     return reduce(DataFrame.unionByName, found).groupBy("id").agg(
         *[F.coalesce(F.sum(F.when(F.col("place") == place, F.col("n"))), F.lit(0)).cast("long").alias(place) for place in PLACES]
     )
+
+
+def linked_accounts(messages: DataFrame) -> DataFrame:
+    """The customer that each profile id on the topic belongs to, and how many ids that customer has.
+
+    Ids that ever had the same email (A-Z in either case) or username are one
+    customer, as are those linked through others; the smallest id names it.
+    Null and empty values link nobody, and messages without an id are ignored.
+
+    Ids, emails and usernames are the nodes of one graph, so a username that
+    very many ids share costs one link for each, not one for each pair.
+    """
+    text = value_text()
+    profile = json_struct(F.when(is_json_object(text), text), "id string, email string, username string")
+    seen = messages.select(profile.alias("profile")).select("profile.*").where("id is not null")
+    # Ids sort before other nodes, so that the smallest node of a customer is an id.
+    email = F.concat(F.lit("1"), F.translate("email", ascii_uppercase, ascii_lowercase))
+    nodes = F.array(F.when(F.col("email") != "", email), F.when(F.col("username") != "", F.concat(F.lit("2"), "username")))
+    accounts = written(seen.select(F.concat(F.lit("0"), "id").alias("node"), F.explode(nodes).alias("value")).distinct(), "accounts")
+    roots = connected_components(accounts.where("value is not null").select(F.col("node").alias("a"), F.col("value").alias("b")))
+    members = written(accounts.select("node").distinct().join(roots, "node", "left").select("node", F.coalesce("root", "node").alias("root")), "members")
+    # Written first, so that the join can split a customer with very many ids.
+    sizes = written(members.groupBy("root").agg(F.count("*").alias("profiles")), "customers")
+    return members.join(sizes, "root").select(F.substring("node", 2, 2**31 - 1).alias("id"), F.substring("root", 2, 2**31 - 1).alias("customer_id"), "profiles")

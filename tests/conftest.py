@@ -20,6 +20,7 @@ TABLES = [
     "silver_details",
     "gold_details",
     "load_log",
+    "staging_load_docs",
 ]
 
 
