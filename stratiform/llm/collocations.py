@@ -25,8 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stratiform.llm.storage import written
-from stratiform.session import ship_package
+from stratiform.session import ship_package, written
 
 LONGEST = 4
 UNKNOWN = "und"

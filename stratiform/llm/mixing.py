@@ -16,8 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stratiform.llm.storage import written
-from stratiform.session import ship_package
+from stratiform.session import ship_package, written
 
 # Words left to the knapsack once every length has given its proportional part.
 KNAPSACK_WORDS = 32_768

@@ -20,9 +20,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stratiform.llm.components import connected_components
-from stratiform.llm.storage import written
-from stratiform.session import ship_package
+from stratiform.operators import connected_components
+from stratiform.session import ship_package, written
 
 SHINGLE_WORDS = 5
 # Sketch values of a text, and the shingles in each. Texts of similarity 0.8 share none once in about 100,000 pairs.

@@ -19,8 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stratiform.llm.storage import written
-from stratiform.session import ship_package
+from stratiform.session import ship_package, written
 
 # Parts that the ids of one vector are ranked in, so that no group is ranked by one task.
 RANK_PARTS = 64

@@ -39,8 +39,7 @@ from pyspark.sql.datasource import (
     WriterCommitMessage,
 )
 
-from stratiform.llm.storage import written
-from stratiform.session import new_work_folder, ship_package
+from stratiform.session import new_work_folder, ship_package, written
 
 SCHEMA = (
     "record_id string, record_type string, target_uri string, date string, refers_to string,"
