@@ -195,12 +195,18 @@ def _shingle_counts(texts: DataFrame) -> np.ndarray:
     return counts
 
 
-def _rare_candidates(texts: DataFrame, least: float) -> DataFrame:
-    """All pairs of ``texts`` (id, root, text) from different classes that can reach ``least``, by their rarest shingles.
+def _with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
+    """``rows`` (id) with ``root``, the class of each."""
+    return rows.join(roots.withColumnRenamed("node", "id"), "id", "left").withColumn("root", F.coalesce("root", "id"))
 
-    Put in one order, the shingles of two such texts have their first common
-    one so early that enough can follow it. This holds for any order; with the
-    rarest first, what a template gives to very many texts comes too late.
+
+def _rare_shingles(texts: DataFrame, least: float) -> DataFrame:
+    """The rarest shingles of each of ``texts`` (id, root, text) that other classes have among theirs, with their ``place``.
+
+    Put in one order, the shingles of two texts that reach ``least`` have their
+    first common one so early that enough can follow it. This holds for any
+    order; with the rarest first, what a template gives to very many texts
+    comes too late.
     """
     counts = _shingle_counts(texts)
 
@@ -216,7 +222,23 @@ def _rare_candidates(texts: DataFrame, least: float) -> DataFrame:
 
     found = texts.select("id", "root", "text").mapInPandas(rarest, "id long, root long, size long, rarest array<long>")
     places = written(found.select("id", "root", "size", F.posexplode("rarest").alias("place", "shingle")), "rare-shingles")
-    places = written(_where_classes_meet(places, ["shingle"]), "shared-shingles")
+    return written(_where_classes_meet(places, ["shingle"]), "shared-shingles")
+
+
+def _first_candidates(places: DataFrame) -> DataFrame:
+    """For each shingle of ``places``, a pair of each class's text that has it earliest and the one of all that has.
+
+    These have most shingles left to agree in.
+    """
+    members = places.groupBy("shingle", "root").agg(F.min(F.struct("place", "id")).alias("first"))
+    # Written first, as in _candidates.
+    leaders = written(members.groupBy("shingle").agg(F.min("first").alias("leader")), "leaders")
+    ids = F.col("first.id"), F.col("leader.id")
+    return members.join(leaders, "shingle").select(F.greatest(*ids).alias("a"), F.least(*ids).alias("b")).filter("a != b").distinct()
+
+
+def _rare_candidates(places: DataFrame, least: float) -> DataFrame:
+    """All pairs of texts from different classes that can reach ``least``, by the ``places`` of their rarest shingles."""
     common = least / (1 + least)  # of both sizes together
     short = places.filter(f"size - place >= {2 * common} * size - 1e-6").select("shingle", *(F.col(c).alias(f"short_{c}") for c in ("id", "root", "size", "place")))
     return (
@@ -257,8 +279,9 @@ def duplicate_classes(docs: DataFrame, similarity: float = 0.8, id_column: str =
     In each bucket of equal sketch values all texts are compared with one of
     them, so very large groups cost no more than their number. Further
     ``rounds`` compare the classes that still meet in a bucket with another.
-    Texts of buckets where classes meet even then are compared with all those
-    of other classes that their rarest shingles allow to be similar enough.
+    Where classes meet even then, those with a rare shingle in common are compared
+    with one of them, and the texts of classes still apart with all those of others
+    that their rarest shingles allow to be similar enough.
     """
     ship_package(docs.sparkSession)
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")).filter("id is not null")
@@ -280,11 +303,19 @@ def duplicate_classes(docs: DataFrame, similarity: float = 0.8, id_column: str =
         links = new if links is None else links.unionByName(new)
         roots = connected_components(links)
 
-    members = bands.join(roots.withColumnRenamed("node", "id"), "id", "left").withColumn("root", F.coalesce("root", "id"))
+    members = _with_roots(bands, roots)
     # Two texts alone in a bucket have been compared.
     apart = written(_where_classes_meet(written(members, "members"), ["band", "value"], more_than=2).select("id", "root").distinct(), "apart")
     if not apart.isEmpty():
-        pairs = written(_rare_candidates(involved.join(apart.hint("merge"), "id"), similarity), "pairs")
+        places = _rare_shingles(involved.join(apart.hint("merge"), "id"), similarity)
+        # Many near copies share their rarest shingles too. Compared with one of them first, most become one class, which needs no pairs.
+        pairs = written(_first_candidates(places), "pairs")
+        new = written(_verified(pairs, involved, similarity), "links")
+        if not new.isEmpty():
+            links = links.unionByName(new)
+            roots = connected_components(links)
+            places = written(_where_classes_meet(written(_with_roots(places.drop("root"), roots), "places"), ["shingle"]), "shared-shingles")
+        pairs = written(_rare_candidates(places, similarity), "pairs")
         new = written(_verified(pairs, involved, similarity), "links")
         if not new.isEmpty():
             roots = connected_components(links.unionByName(new))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from stratiform.llm import warc
 from stratiform.operators import connected_components
-from stratiform.llm.near_duplicates import _Hasher, aligned_similarity, duplicate_classes, labelled_shingles
+from stratiform.llm.near_duplicates import _first_candidates, _Hasher, aligned_similarity, duplicate_classes, labelled_shingles
 from stratiform.llm.neighbours import nearest_neighbours
 
 
@@ -77,6 +77,14 @@ def test_classes_match_a_comparison_of_all_pairs(spark):
     assert duplicate_classes(df.limit(0)).count() == 0
 
 
+def test_classes_that_share_a_rare_shingle_are_first_compared_with_one_text(spark):
+    rows = [(shingle, i, i // 2, 100, (i + shingle) % 60) for shingle in (1, 2) for i in range(60)]
+    places = spark.createDataFrame(rows, "shingle long, id long, root long, size long, place int")
+    pairs = {(r["a"], r["b"]) for r in _first_candidates(places).collect()}
+    # Text 59 has shingle 1 first, text 58 has shingle 2 first; each meets the other 29 classes once.
+    assert len(pairs) == 58 and all(a in (58, 59) or b in (58, 59) for a, b in pairs)
+
+
 def test_pairs_among_many_texts_on_one_template_are_found(spark):
     random.seed(8)
     fresh = lambda n: [f"w{random.randrange(10**9)}" for _ in range(n)]
