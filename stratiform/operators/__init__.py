@@ -4,6 +4,7 @@ from stratiform.operators.anti_join import not_in, present_in
 from stratiform.operators.components import connected_components
 from stratiform.operators.latest import latest_per_key
 from stratiform.operators.numbering import high_water_mark, number_rows, total_order
+from stratiform.operators.once import worked_out_once
 from stratiform.operators.versions import value_versions
 
 __all__ = [
@@ -15,4 +16,5 @@ __all__ = [
     "present_in",
     "total_order",
     "value_versions",
+    "worked_out_once",
 ]

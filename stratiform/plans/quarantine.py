@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stratiform.functions import age_from_text, cast_or_null, is_json_object, json_struct
 from stratiform.functions.cleanse import DECIMAL, ISO_8601
+from stratiform.operators import worked_out_once
 
 # Fields that may be missing, but fail a load if they can't be read.
 _READ_AS = {
@@ -34,7 +35,7 @@ def with_problems(rows: DataFrame, text: Column, username: bool = False) -> Data
     found = [F.when(field(name).isNull(), F.lit(name)) for name in required]
     found += [F.when(field(name).isNotNull() & read(field(name)).isNull(), F.lit(name)) for name, read in _READ_AS.items()]
     problems = F.when(F.col("__object"), F.array_compact(F.array(*found))).otherwise(F.array(F.lit("json")))
-    return parsed.withColumn("problems", problems).drop("__object", "__profile")
+    return worked_out_once(parsed.withColumn("problems", problems).drop("__object", "__profile"), "problems")
 
 
 def set_aside(sources: dict[str, tuple[DataFrame, str]], path: str) -> DataFrame:

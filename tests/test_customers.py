@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stratiform import schemas
 from stratiform.plans import jobs
+from stratiform.plans.quarantine import with_problems
 from stratiform.streaming.customers import CustomerTable
 from tests.conftest import data_folder
 from tests.test_people_and_growth import strict_object
@@ -97,3 +98,10 @@ def test_growth_of_a_few_customers(spark):
     rows = [("A, x, y", "2024-01-31 10:00"), ("A", "2024-03-01 00:00"), (None, "2024-02-29 23:59"), ("B", "2024-02-30 10:00"), ("B", None), ("A", "2024-03-01")]
     got = sorted(((str(r[0]), r[1].month, *r[2:]) for r in customer_growth(spark.createDataFrame(rows, "country string, registered_date string")).collect()))
     assert got == [("A", 1, 1, 1, 1.0), ("A", 2, 0, 1, 0.5), ("A", 3, 1, 2, 2 / 3), ("None", 1, 0, 0, 0.0), ("None", 2, 1, 1, 0.5), ("None", 3, 0, 1, 1 / 3)]
+
+
+def test_filters_on_problems_do_not_parse_again(spark):
+    rows = spark.createDataFrame([("{}",)], "raw string")
+    found = with_problems(rows, F.col("raw")).where(F.size("problems") > 0)
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
+    assert [r["problems"] for r in found.collect()] == [["id"]]
