@@ -16,10 +16,11 @@ from pyspark.sql import types as T
 
 from stratiform import schemas
 from stratiform.functions import flat_profile_columns, json_struct
-from stratiform.operators import high_water_mark, number_rows, total_order
+from stratiform.operators import high_water_mark, number_rows, total_order, worked_out_once
 from stratiform.plans.layers import LayerStore
 from stratiform.plans.quarantine import with_problems
 from stratiform.plans.transforms import cleanse
+from stratiform.session import written
 from stratiform.sources.topic import value_text
 
 CHANGES = T.StructType([*schemas.GOLD.fields, T.StructField("messages", T.LongType()), T.StructField("last_offset", T.LongType())])
@@ -36,14 +37,14 @@ class CustomerTable:
         """Take in the messages of the batch named ``batch``; those that can't be used are set aside."""
         checked = with_problems(messages.select(*schemas.TOPIC_MESSAGE.names), value_text())
         self.store.append("set_aside", checked.where(F.size("problems") > 0), key=batch)
-        profile = json_struct(value_text())
-        usable = checked.where(F.size("problems") == 0).select(profile.getField("id").alias("key"), profile.alias("profile"), "offset")
-        people = usable.groupBy("key").agg(
+        usable = worked_out_once(checked.where(F.size("problems") == 0).select(json_struct(value_text()).alias("profile"), "offset"), "profile")
+        people = usable.groupBy(F.col("profile.id").alias("key")).agg(
             F.max_by("profile", "offset").alias("profile"), F.count("*").alias("messages"),
             F.max("offset").alias("last_offset"), F.min("offset").alias("first_offset"),
         )
         more = ["key", "messages", "last_offset", "first_offset"]
         rows = cleanse(people.select(*flat_profile_columns(F.col("profile")), *more), keep=more).withColumn("id", F.col("key")).drop("key")
+        rows = written(rows, "people")  # new and known people are told apart below, and need the messages read once
         changes = self.store.scan("changes")
         known = changes.where(F.col(schemas.TRACKER).isNotNull()).select("id")  # one row each
         new = number_rows(rows.join(known, "id", "left_anti"), total_order(["first_offset"]), start=high_water_mark(changes))
