@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from stratiform import schemas
 from stratiform.functions import flat_profile_columns, is_json_object, json_struct
-from stratiform.operators import latest_per_key, number_rows, total_order
+from stratiform.operators import latest_per_key, number_rows, total_order, worked_out_once
 
 
 def value_text(value="value") -> Column:
@@ -47,16 +47,16 @@ def with_username(messages: DataFrame) -> DataFrame:
     A message is usable when its value is UTF-8 JSON holding an object with a
     non-null top-level username.
     """
-    text = value_text()
-    document = F.try_parse_json(text)
-    ok = is_json_object(text)
-    username = F.when(ok, F.try_variant_get(document, "$.username", "string"))
-    return messages.select(
-        "*",
-        text.alias("text"),
-        F.when(ok, F.try_variant_get(document, "$.id", "string")).alias("profile_id"),
-        username.alias("username"),
-        (ok & username.isNotNull()).alias("usable"),
+    checked = messages.select("*", value_text().alias("text")).withColumn("__object", is_json_object("text"))
+    parsed = checked.withColumn("__document", F.try_parse_json(F.when(F.col("__object"), F.col("text"))))
+    fields = F.struct(*[F.try_variant_get("__document", f"$.{name}", "string").alias(name) for name in ("id", "username")])
+    found = worked_out_once(parsed.withColumn("__fields", fields).drop("__object", "__document"), "__fields")
+    return found.select(
+        *messages.columns,
+        "text",
+        F.col("__fields.id").alias("profile_id"),
+        F.col("__fields.username").alias("username"),
+        F.col("__fields.username").isNotNull().alias("usable"),
     )
 
 

@@ -12,7 +12,7 @@ from stratiform.plans import jobs
 from stratiform.plans.layers import LayerStore
 from stratiform.sources import landing
 from stratiform.sources.api import with_transport
-from stratiform.sources.topic import FileTopic
+from stratiform.sources.topic import FileTopic, with_username
 from stratiform.streaming import drain, fetch, ingest, produce
 from tests.conftest import data_folder
 
@@ -258,3 +258,19 @@ def test_messages_come_from_tables_of_many_files_too(spark, scratch):
     assert many == one and one
     many, one = (jobs.fetch_profiles(spark, folder) for folder in (scratch, data_folder("odd")))
     assert many.exceptAll(one).isEmpty() and many.count() == one.count() == table.count()
+
+
+def test_many_small_objects_are_read_in_few_tasks(spark, scratch):
+    rows = spark.range(200).selectExpr("concat('u', id) AS username", "'{}' AS content")
+    landing.write_objects(rows.coalesce(1), f"{scratch}/landing")
+    read = landing.read_objects(spark, f"{scratch}/landing")
+    assert read.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+    assert {r["path"] for r in read.collect()} == {f"customer_details/u{i}.json" for i in range(200)}
+
+
+def test_filters_on_usable_messages_do_not_parse_again(spark):
+    messages = spark.createDataFrame([message(1, profile("a", 1)), message(2, b"{}"), message(3, b"[")], schemas.TOPIC_MESSAGE)
+    usable = with_username(messages).where("usable")
+    plain, marked = (df._jdf.queryExecution().optimizedPlan().toString().count("parseJson") for df in (with_username(messages), usable))
+    assert marked == plain > 0
+    assert [(r["username"], r["profile_id"]) for r in usable.collect()] == [("a", "id-a-1")]
