@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stratiform.operators import connected_components
+from stratiform.operators import connected_components, join_dealt_anew, joined_components
 from stratiform.session import ship_package, written
 
 SHINGLE_WORDS = 5
@@ -161,16 +161,14 @@ def _candidates(bands: DataFrame, roots: DataFrame | None) -> DataFrame:
     else:
         members = bands.join(roots.withColumnRenamed("node", "id"), "id", "left").groupBy("band", "value", F.coalesce("root", "id").alias("root")).agg(F.max("id").alias("id"))
         leader = F.min_by("id", F.xxhash64("id", "band"))
-    # Written first, so that the join deals out both sides anew and can split a value that very many texts share.
-    buckets = written(members.groupBy("band", "value").agg(leader.alias("leader"), F.count("*").alias("n")).filter("n > 1").drop("n"), "buckets")
-    return members.join(buckets, ["band", "value"]).filter("id != leader").select(F.greatest("id", "leader").alias("a"), F.least("id", "leader").alias("b")).distinct()
+    buckets = members.groupBy("band", "value").agg(leader.alias("leader"), F.count("*").alias("n")).filter("n > 1").drop("n")
+    return join_dealt_anew(members, buckets, ["band", "value"]).filter("id != leader").select(F.greatest("id", "leader").alias("a"), F.least("id", "leader").alias("b")).distinct()
 
 
 def _where_classes_meet(members: DataFrame, keys: list[str], more_than: int = 1) -> DataFrame:
     """The ``members`` in groups of equal ``keys`` that have several classes and ``more_than`` so many texts."""
-    # Written first, as in _candidates.
     groups = members.groupBy(*keys).agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n"))
-    return members.join(written(groups.filter(f"low < high and n > {more_than}").select(*keys), "meetings"), keys, "left_semi")
+    return join_dealt_anew(members, groups.filter(f"low < high and n > {more_than}").select(*keys), keys, "left_semi")
 
 
 def _counters(shingles: np.ndarray) -> np.ndarray:
@@ -231,10 +229,9 @@ def _first_candidates(places: DataFrame) -> DataFrame:
     These have most shingles left to agree in.
     """
     members = places.groupBy("shingle", "root").agg(F.min(F.struct("place", "id")).alias("first"))
-    # Written first, as in _candidates.
-    leaders = written(members.groupBy("shingle").agg(F.min("first").alias("leader")), "leaders")
+    leaders = members.groupBy("shingle").agg(F.min("first").alias("leader"))
     ids = F.col("first.id"), F.col("leader.id")
-    return members.join(leaders, "shingle").select(F.greatest(*ids).alias("a"), F.least(*ids).alias("b")).filter("a != b").distinct()
+    return join_dealt_anew(members, leaders, ["shingle"]).select(F.greatest(*ids).alias("a"), F.least(*ids).alias("b")).filter("a != b").distinct()
 
 
 def _rare_candidates(places: DataFrame, least: float) -> DataFrame:
@@ -286,11 +283,11 @@ def duplicate_classes(docs: DataFrame, similarity: float = 0.8, id_column: str =
     ship_package(docs.sparkSession)
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")).filter("id is not null")
     signatures = written(_signatures(texts), "signatures")
-    firsts = written(signatures.groupBy("copy").agg(F.min("id").alias("first")), "copies")
-    distinct = signatures.join(firsts.select(F.col("first").alias("id"), "copy"), ["id", "copy"], "left_semi")
-    bands = written(distinct.select("id", F.posexplode("sketch").alias("band", "value")).distinct(), "bands")
+    # Texts of equal words have equal sketches.
+    firsts = written(signatures.groupBy("copy").agg(F.min("id").alias("first"), F.first("sketch").alias("sketch")), "copies")
+    bands = written(firsts.select(F.col("first").alias("id"), F.posexplode("sketch").alias("band", "value")), "bands")
 
-    links = roots = involved = None
+    roots = involved = None
     for _ in range(rounds):
         pairs = written(_candidates(bands, roots), "pairs")
         if involved is None:
@@ -300,8 +297,7 @@ def duplicate_classes(docs: DataFrame, similarity: float = 0.8, id_column: str =
         new = written(_verified(pairs, involved, similarity), "links")
         if roots is not None and new.isEmpty():
             break
-        links = new if links is None else links.unionByName(new)
-        roots = connected_components(links)
+        roots = connected_components(new) if roots is None else joined_components(roots, new)
 
     members = _with_roots(bands, roots)
     # Two texts alone in a bucket have been compared.
@@ -312,14 +308,13 @@ def duplicate_classes(docs: DataFrame, similarity: float = 0.8, id_column: str =
         pairs = written(_first_candidates(places), "pairs")
         new = written(_verified(pairs, involved, similarity), "links")
         if not new.isEmpty():
-            links = links.unionByName(new)
-            roots = connected_components(links)
+            roots = joined_components(roots, new)
             places = written(_where_classes_meet(written(_with_roots(places.drop("root"), roots), "places"), ["shingle"]), "shared-shingles")
         pairs = written(_rare_candidates(places, similarity), "pairs")
         new = written(_verified(pairs, involved, similarity), "links")
         if not new.isEmpty():
-            roots = connected_components(links.unionByName(new))
+            roots = joined_components(roots, new)
     return (
-        signatures.select("id", "copy").join(firsts, "copy").join(roots.withColumnRenamed("node", "first"), "first", "left")
+        signatures.select("id", "copy").join(firsts.select("copy", "first"), "copy").join(roots.withColumnRenamed("node", "first"), "first", "left")
         .select(F.col("id").alias(id_column), F.coalesce("root", "first").alias("class_id"))
     )

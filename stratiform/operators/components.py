@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stratiform.operators.dealing import join_dealt_anew
 from stratiform.session import written
 
 
@@ -19,11 +20,24 @@ def connected_components(links: DataFrame) -> DataFrame:
         links.filter("a != b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).distinct(), "links"
     )
     while not _are_stars(edges):
-        both = edges.unionByName(edges.select(F.col("root").alias("node"), F.col("node").alias("root")))
-        edges = _to_smallest(_to_smallest(both, larger=True), larger=False)
+        edges = written(_smaller_to_smallest(_larger_to_smallest(edges)), "links")
     return edges
 
 
+def joined_components(roots: DataFrame, links: DataFrame) -> DataFrame:
+    """``roots``, as connected_components returned them, after further ``links`` (columns a, b).
+
+    Only links between different components count, with the components as their
+    ends, so a few of them take little more than reading ``roots``.
+    """
+    for end in ("a", "b"):
+        links = links.join(roots.select(F.col("node").alias(end), F.col("root").alias(f"root_{end}")), end, "left")
+    joined = connected_components(links.select(F.coalesce("root_a", "a").alias("a"), F.coalesce("root_b", "b").alias("b")))
+    lower = joined.select(F.col("node").alias("root"), F.col("root").alias("lower"))
+    moved = roots.join(lower, "root", "left").select("node", F.coalesce("lower", "root").alias("root"))
+    return written(moved.unionByName(joined), "components")
+
+
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node has a single root, and no root has one itself."""
     ends = edges.select("node", F.lit(1).alias("roots"), F.lit(0).alias("nodes")).unionByName(
@@ -32,15 +46,15 @@ def _are_stars(edges: DataFrame) -> bool:
     return ends.groupBy("node").agg(F.sum("roots").alias("roots"), F.max("nodes").alias("nodes")).filter("roots > 1 or roots = 1 and nodes = 1").isEmpty()
 
 
-def _to_smallest(edges: DataFrame, larger: bool) -> DataFrame:
-    """Links from the neighbours of each node to the smallest of them and itself."""
-    # Written first, so that the join deals out both sides anew and can split a node with very many links.
-    smallest = written(
-        edges.groupBy("node").agg(F.min("root").alias("low")).select("node", F.least("node", "low").alias("low")), "smallest"
-    )
-    joined = edges.join(smallest, "node")
-    if larger:
-        moved = joined.filter("root > node").select(F.col("root").alias("node"), F.col("low").alias("root"))
-    else:
-        moved = joined.select(F.col("root").alias("node"), F.col("low").alias("root")).unionByName(smallest.withColumnRenamed("low", "root"))
-    return written(moved.filter("node > root").distinct(), "links")
+def _larger_to_smallest(edges: DataFrame) -> DataFrame:
+    """Links from the larger neighbours of each node to the smallest of all its neighbours and itself."""
+    both = edges.unionByName(edges.select(F.col("root").alias("node"), F.col("node").alias("root")))
+    smallest = both.groupBy("node").agg(F.min("root").alias("low")).select(F.col("node").alias("root"), F.least("node", "low").alias("low"))
+    return join_dealt_anew(edges, smallest, ["root"]).select("node", F.col("low").alias("root"))
+
+
+def _smaller_to_smallest(edges: DataFrame) -> DataFrame:
+    """Links from each node and its neighbours, all of them smaller, to the smallest of these."""
+    smallest = edges.groupBy("node").agg(F.min("root").alias("low"))
+    moved = join_dealt_anew(edges, smallest, ["node"]).select(F.col("root").alias("node"), F.col("low").alias("root"))
+    return moved.unionByName(smallest.withColumnRenamed("low", "root")).filter("node > root").distinct()
